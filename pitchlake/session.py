@@ -71,3 +71,33 @@ def new_workspace(spark: SparkSession, job: str) -> str:
 def new_database_name(job: str) -> str:
     """A unique catalog database name for one run of one job."""
     return f"pl_{job}_{uuid.uuid4().hex[:10]}"
+
+
+_SHIPPED_KEY = "spark.pitchlake.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Needed by operators that run Python functions on executors. Zips the
+    package's modules once per SparkContext and adds the zip with
+    ``addPyFile``; Spark copies it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.getConf().get(_SHIPPED_KEY, "") == "true" or getattr(sc, "_pitchlake_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    fd, path = tempfile.mkstemp(prefix="pitchlake-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for dirpath, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(path)
+    sc._pitchlake_shipped = True

@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitchlake.operators.alerts import DEFAULT_RULES, EVALUATION_INTERVAL, LOOKBACK, AlertRule
 from pitchlake.schemas import ALERT_COLUMNS, ALERT_STATES
+from pitchlake.session import ship_package
 
 # Samples of this metric carry no rule; they only advance event time, so a
 # source can move the watermark (and flush pending evaluations) when idle.
@@ -139,6 +140,7 @@ def stream_alert_states(samples: DataFrame, rules=DEFAULT_RULES, start=None, end
                         interval: int = EVALUATION_INTERVAL) -> DataFrame:
     """Streaming alert states, emitted once per series and evaluation (append mode)."""
     from pitchlake.operators.timeseries import _epoch
+    ship_package(samples.sparkSession)
     start_s = _epoch(start) if start is not None else 0
     end_s = _epoch(end) if end is not None else 2 ** 40
     metrics = sorted({r.metric for r in rules})
