@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.operators.ordered import ordered_scan
-from pitchlake.operators.timeseries import counter_increase, metric_series
+from pitchlake.operators.timeseries import (
+    counter_increase, counter_increase_sql, metric_series, metric_series_sql,
+)
 from pitchlake.schemas import ALERT_COLUMNS
 
 EVALUATION_INTERVAL = 30
@@ -112,7 +114,6 @@ def evaluate_rules(samples: DataFrame, rules, start, end,
 # DuckDB SQL stating what the rules return, used as test oracles.
 
 def rule_values_sql(rule: AlertRule, start: str, end: str, interval: int = EVALUATION_INTERVAL) -> str:
-    from pitchlake.operators.timeseries import counter_increase_sql, metric_series_sql
     if rule.kind == "gauge":
         inner = metric_series_sql([rule.metric], start, end, step=interval, lookback=LOOKBACK,
                                   job=rule.job)

@@ -138,11 +138,12 @@ def approx_kpi_quantiles(metrics: DataFrame, quantiles=None, accuracy: int = 100
     and only the sketches are shuffled. The rank error is about n / accuracy.
     """
     qs = list(quantiles or DEFAULT_QUANTILES)
-    stacked = None
-    for pct, attempts in KPI_SPECS:
-        part = metrics.where(F.col(attempts) > 0).select(
-            F.lit(pct).alias("kpi"), F.col(pct).alias("value"))
-        stacked = part if stacked is None else stacked.unionByName(part)
+    # One pass over the mart: each row becomes up to three (kpi, value) rows.
+    cells = F.array(*[F.struct(F.lit(pct).alias("kpi"), F.col(pct).alias("value"),
+                               (F.col(attempts) > 0).alias("has_attempts"))
+                      for pct, attempts in KPI_SPECS])
+    stacked = (metrics.select(F.explode(cells).alias("c"))
+               .where(F.col("c.has_attempts")).select("c.kpi", "c.value"))
     summary = stacked.groupBy("kpi").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", F.array(*[F.lit(q) for q in qs]), accuracy).alias("values"))

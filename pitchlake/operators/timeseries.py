@@ -14,6 +14,8 @@ the series is. Each sample then expands only to the steps it can affect.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,8 +72,8 @@ def _ceil_to(x: int, step: int) -> int:
     return -((-x) // step) * step
 
 
-def _epoch(ts) -> int:
-    import datetime as dt
+def epoch_seconds(ts) -> int:
+    """Seconds since the epoch of a datetime (naive means UTC), ISO text or number."""
     if isinstance(ts, (int, float)):
         return int(ts)
     if isinstance(ts, str):
@@ -84,7 +86,7 @@ def _epoch(ts) -> int:
 def metric_series(samples: DataFrame, names, start, end, step: int = 15,
                   lookback: int = 300, job=None) -> DataFrame:
     """Value of each series at every step: its latest sample in [t - lookback, t]."""
-    start_s, end_s = _epoch(start), _epoch(end)
+    start_s, end_s = epoch_seconds(start), epoch_seconds(end)
     s = with_neighbours(select_series(samples, names, job), lookback)
     valid_to = F.least(F.col("ts_us") + F.lit(lookback * _US),
                        F.coalesce(F.col("next_ts_us") - F.lit(1), F.lit(2 ** 62)))
@@ -98,9 +100,9 @@ def metric_last_value(samples: DataFrame, names=None, start=None, end=None,
     """Latest non-null sample of each series within [start, end]."""
     s = select_series(samples, names)
     if start is not None:
-        s = s.where(F.col("ts") >= F.timestamp_seconds(F.lit(_epoch(start))))
+        s = s.where(F.col("ts") >= F.timestamp_seconds(F.lit(epoch_seconds(start))))
     if end is not None:
-        s = s.where(F.col("ts") <= F.timestamp_seconds(F.lit(_epoch(end))))
+        s = s.where(F.col("ts") <= F.timestamp_seconds(F.lit(epoch_seconds(end))))
     return s.groupBy(*by).agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
 
 
@@ -124,7 +126,7 @@ def counter_increase(samples: DataFrame, names, start, end, window: int = 300,
     convention: each end gap of at least 1.1 mean gaps counts as half a mean
     gap, and the start is capped where the counter would have been zero.
     """
-    start_s, end_s = _epoch(start), _epoch(end)
+    start_s, end_s = epoch_seconds(start), epoch_seconds(end)
     s = with_neighbours(select_series(samples, names), window)
     diff = F.when(F.col("value") >= F.col("prev_value"), F.col("value") - F.col("prev_value")
                   ).otherwise(F.col("value"))

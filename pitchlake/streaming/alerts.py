@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitchlake.operators.alerts import DEFAULT_RULES, EVALUATION_INTERVAL, LOOKBACK, AlertRule
+from pitchlake.operators.timeseries import epoch_seconds
 from pitchlake.schemas import ALERT_COLUMNS, ALERT_STATES
 from pitchlake.session import ship_package
 
@@ -139,10 +140,9 @@ def stream_alert_states(samples: DataFrame, rules=DEFAULT_RULES, start=None, end
                         lateness: str = "30 minutes",
                         interval: int = EVALUATION_INTERVAL) -> DataFrame:
     """Streaming alert states, emitted once per series and evaluation (append mode)."""
-    from pitchlake.operators.timeseries import _epoch
     ship_package(samples.sparkSession)
-    start_s = _epoch(start) if start is not None else 0
-    end_s = _epoch(end) if end is not None else 2 ** 40
+    start_s = epoch_seconds(start) if start is not None else 0
+    end_s = epoch_seconds(end) if end is not None else 2 ** 40
     metrics = sorted({r.metric for r in rules})
     wanted = F.col("metric").isin(metrics) & F.col("value").isNotNull()
     for rule in rules:
