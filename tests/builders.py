@@ -1,4 +1,4 @@
-"""Small hand-built tables for tests."""
+"""Small hand-built tables for tests. All names, ids and values are made up for the tests."""
 
 from __future__ import annotations
 
