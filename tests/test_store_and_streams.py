@@ -93,3 +93,19 @@ def test_views_see_appended_files(spark, sf0001):
     after = spark.table("v_player_zone_activity").agg(F.sum("events_count")).first()[0]
     assert after == 2 * before
     assert set(store.read_events().columns) == set(EVENT_COLUMNS)
+
+
+def test_stream_over_several_batches_and_a_restart(spark, sf0001):
+    from pitchlake.streaming.ingest import message_stream, run_ingest_until_done
+    store, workspace = new_store(spark, "t_batches")
+    topic, checkpoint = f"{workspace}/topic", f"{workspace}/checkpoints/ingest"
+    msgs = read_messages(spark, sf0001)
+    parts = [msgs.where(F.col("msg_offset") % 3 == i) for i in range(3)]
+    for part in parts[:2]:
+        part.coalesce(1).write.mode("append").parquet(topic)
+    run_ingest_until_done(message_stream(spark, topic, files_per_trigger=1), store, checkpoint)
+    parts[2].coalesce(1).write.mode("append").parquet(topic)
+    run_ingest_until_done(message_stream(spark, topic, files_per_trigger=1), store, checkpoint)
+    run_ingest_until_done(message_stream(spark, topic, files_per_trigger=1), store, checkpoint)
+    expected = enrich_events(decode_event_messages(msgs).drop("msg_offset", "line_no"))
+    assert _same_bag(store.read_events(), expected)
