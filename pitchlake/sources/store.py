@@ -4,7 +4,11 @@ All tables are managed tables of one catalog database, so they can be
 queried by name in SQL and emptied with ``TRUNCATE TABLE``.
 
 The log is partitioned by ``match_id`` (one match can be read alone) and by
-``ingest_batch``, a token naming the write that produced the files. Appends
+``ingest_batch``, a token naming the write that produced the files. For very
+many matches, ``match_buckets=N`` partitions by ``pmod(match_id, N)`` instead:
+the directory count stays bounded, files are still sorted by match, and a scan
+of chosen matches reads only their buckets and skips other matches' row
+groups by Parquet min/max statistics. Appends
 use dynamic partition overwrite: a retried micro-batch or a rerun of the
 same backfill token replaces exactly the files it wrote before, so retries
 never double rows. Within a write, rows are range-partitioned on
@@ -22,10 +26,9 @@ from pyspark.sql import functions as F
 from pitchlake.schemas import EVENT_COLUMNS, MATCHES, PLAYERS, QUARANTINE
 
 EVENT_SORT = ["match_id", "event_time", "event_id"]
-_EVENT_DDL = """event_id BIGINT, phase_number INT, team_id INT, player_id BIGINT,
+_EVENT_DATA_DDL = """event_id BIGINT, phase_number INT, team_id INT, player_id BIGINT,
   event_type STRING, x_coord FLOAT, y_coord FLOAT, field_zone STRING, gain_line TINYINT,
-  outcome STRING, minute SMALLINT, half SMALLINT, is_set_piece SMALLINT, event_time TIMESTAMP,
-  match_id BIGINT, ingest_batch STRING"""
+  outcome STRING, minute SMALLINT, half SMALLINT, is_set_piece SMALLINT, event_time TIMESTAMP"""
 _QUARANTINE_DDL = "msg_offset BIGINT, line_no INT, raw_text STRING, reason STRING, ingest_batch STRING"
 _PLAYERS_DDL = "player_id BIGINT, player_name STRING, team_id INT, position STRING, position_group STRING"
 _MATCHES_DDL = """match_id BIGINT, home_team_id INT, away_team_id INT, competition STRING,
@@ -47,10 +50,19 @@ def dynamic_partition_overwrite(spark: SparkSession):
 class EventStore:
     """Tables ``match_events``, ``event_quarantine``, ``players`` and ``matches`` of one database."""
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None,
+                 match_buckets: int | None = None):
         self.spark = spark
         self.database = database
         self.location = location
+        self.match_buckets = match_buckets
+
+    def _bucket(self, match_id) -> F.Column:
+        return F.pmod(match_id, F.lit(self.match_buckets))
+
+    @property
+    def _event_partitions(self) -> list[str]:
+        return ["match_bucket" if self.match_buckets else "match_id", "ingest_batch"]
 
     def table(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -79,8 +91,12 @@ class EventStore:
         where = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
         created = []
+        if self.match_buckets:
+            event_ddl = (f"{_EVENT_DATA_DDL}, match_id BIGINT, match_bucket INT, ingest_batch STRING")
+        else:
+            event_ddl = f"{_EVENT_DATA_DDL}, match_id BIGINT, ingest_batch STRING"
         specs = [
-            ("match_events", _EVENT_DDL, "PARTITIONED BY (match_id, ingest_batch)"),
+            ("match_events", event_ddl, f"PARTITIONED BY ({', '.join(self._event_partitions)})"),
             ("event_quarantine", _QUARANTINE_DDL, "PARTITIONED BY (ingest_batch)"),
             ("players", _PLAYERS_DDL, ""),
             ("matches", _MATCHES_DDL, ""),
@@ -95,10 +111,16 @@ class EventStore:
 
     def append_events(self, events: DataFrame, batch_token: str) -> None:
         """Append stored events (15 columns) under ``batch_token``; rerunnable."""
-        cols = [c for c in EVENT_COLUMNS if c != "match_id"] + ["match_id", "ingest_batch"]
-        rows = (events.select(*EVENT_COLUMNS).withColumn("ingest_batch", F.lit(batch_token))
-                .repartitionByRange(*[F.col(c) for c in EVENT_SORT])
-                .sortWithinPartitions(*EVENT_SORT)
+        data = [c for c in EVENT_COLUMNS if c != "match_id"]
+        rows = events.select(*EVENT_COLUMNS).withColumn("ingest_batch", F.lit(batch_token))
+        if self.match_buckets:
+            rows = rows.withColumn("match_bucket", self._bucket(F.col("match_id")).cast("int"))
+            cols = data + ["match_id", "match_bucket", "ingest_batch"]
+        else:
+            cols = data + ["match_id", "ingest_batch"]
+        rows = (rows.repartitionByRange(*[F.col(c) for c in EVENT_SORT])
+                # Partition columns first: the file writer then needs no sort of its own.
+                .sortWithinPartitions(*self._event_partitions, *EVENT_SORT)
                 .select(*cols))
         with dynamic_partition_overwrite(events.sparkSession):
             rows.write.insertInto(self.events_table, overwrite=True)
@@ -115,7 +137,13 @@ class EventStore:
         events = self.spark.table(self.events_table)
         if match_ids is not None:
             ids = [int(m) for m in match_ids]
-            events = events.where(F.col("match_id").isin(ids) if ids else F.lit(False))
+            if not ids:
+                events = events.where(F.lit(False))
+            elif self.match_buckets:
+                buckets = sorted({i % self.match_buckets for i in ids})
+                events = events.where(F.col("match_bucket").isin(buckets) & F.col("match_id").isin(ids))
+            else:
+                events = events.where(F.col("match_id").isin(ids))
         return events.select(*EVENT_COLUMNS)
 
     def read_quarantine(self) -> DataFrame:

@@ -109,3 +109,19 @@ def test_stream_over_several_batches_and_a_restart(spark, sf0001):
     run_ingest_until_done(message_stream(spark, topic, files_per_trigger=1), store, checkpoint)
     expected = enrich_events(decode_event_messages(msgs).drop("msg_offset", "line_no"))
     assert _same_bag(store.read_events(), expected)
+
+
+def test_bucketed_log_prunes_buckets_and_keeps_rows(spark, sf0001):
+    from pitchlake.session import new_database_name, new_workspace
+    from pitchlake.sources.store import EventStore
+    ws = new_workspace(spark, "t_buckets")
+    store = EventStore(spark, new_database_name("t_buckets"), f"{ws}/warehouse", match_buckets=4)
+    store.create()
+    events = read_events(spark, sf0001)
+    store.append_events(events, "one")
+    store.append_events(events, "one")
+    assert _same_bag(store.read_events(), events.select(*EVENT_COLUMNS))
+    scan = store.read_events([7])
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(match_bucket" in plan
+    assert _same_bag(scan, events.where(F.col("match_id") == 7).select(*EVENT_COLUMNS))
