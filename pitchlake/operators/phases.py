@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.zones import field_zone
+from pitchlake.operators.marts import ZONE_SQL
 from pitchlake.operators.ordered import ordered_scan
 from pitchlake.schemas import EVENT_COLUMNS
 
@@ -43,6 +45,32 @@ def possession_phase_summary(events: DataFrame, segments: int | None = None) ->
         F.count_if(carry & (F.col("gain_line") == F.lit(1))).cast("bigint").alias("gain_line_wins"))
 
 
+def phase_territory(events: DataFrame, segments: int | None = None, home_team: int = 1,
+                    away_team: int = 2) -> DataFrame:
+    """Where each possession phase started and ended, and the ground it gained.
+
+    Start and end are the phase's first and last events in phase order.
+    ``metres_gained`` is measured in the acting team's direction of play
+    (team 1 attacks towards x = 100, team 2 towards 0); other teams have no
+    direction and get NULL. Zones are team-relative, from each event's team.
+    """
+    phases = possession_phases(events, segments)
+    order_key = F.struct(*[F.col(c) for c in PHASE_ORDER])
+    agg = phases.groupBy("match_id", "derived_phase").agg(
+        F.min("team_id").alias("team_id"),
+        F.count(F.lit(1)).cast("bigint").alias("events"),
+        F.min_by("x_coord", order_key).alias("start_x"),
+        F.max_by("x_coord", order_key).alias("end_x"))
+    start, end = F.col("start_x").cast("double"), F.col("end_x").cast("double")
+    gained = (F.when(F.col("team_id") == F.lit(home_team), end - start)
+              .when(F.col("team_id") == F.lit(away_team), start - end))
+    return agg.select(
+        "match_id", "derived_phase", "team_id", "events", "start_x", "end_x",
+        field_zone("team_id", "start_x").alias("start_zone"),
+        field_zone("team_id", "end_x").alias("end_zone"),
+        gained.cast("double").alias("metres_gained"))
+
+
 _ORDER_SQL = ", ".join(PHASE_ORDER)
 
 POSSESSION_PHASES_SQL = f"""
@@ -59,3 +87,20 @@ SELECT match_id, derived_phase, min(team_id) AS team_id, CAST(count(*) AS BIGINT
   CAST(count_if(event_type = 'carry' AND gain_line = 1) AS BIGINT) AS gain_line_wins
 FROM ({POSSESSION_PHASES_SQL}) p GROUP BY match_id, derived_phase
 """
+
+
+PHASE_TERRITORY_SQL = f"""
+WITH p AS ({POSSESSION_PHASES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY match_id, derived_phase ORDER BY {_ORDER_SQL}) AS rn_first,
+             row_number() OVER (PARTITION BY match_id, derived_phase ORDER BY {', '.join(c + ' DESC' for c in PHASE_ORDER)}) AS rn_last
+      FROM p),
+g AS (SELECT match_id, derived_phase, min(team_id) AS team_id, CAST(count(*) AS BIGINT) AS events,
+        max(CASE WHEN rn_first = 1 THEN x_coord END) AS start_x, max(CASE WHEN rn_last = 1 THEN x_coord END) AS end_x
+      FROM r GROUP BY match_id, derived_phase)
+SELECT match_id, derived_phase, team_id, events, start_x, end_x,
+  {ZONE_SQL.replace('e.x_coord', 'start_x').replace('e.team_id', 'team_id')} AS start_zone,
+  {ZONE_SQL.replace('e.x_coord', 'end_x').replace('e.team_id', 'team_id')} AS end_zone,
+  CAST(CASE WHEN team_id = 1 THEN CAST(end_x AS DOUBLE) - CAST(start_x AS DOUBLE)
+            WHEN team_id = 2 THEN CAST(start_x AS DOUBLE) - CAST(end_x AS DOUBLE) END AS DOUBLE) AS metres_gained
+FROM g
+"""

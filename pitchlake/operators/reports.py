@@ -118,6 +118,21 @@ def zone_heatmap_matrix(zones: DataFrame, teams=None) -> DataFrame:
     return team_filter(zones, teams).groupBy("player_name").agg(*sums)
 
 
+def player_zone_share(zones: DataFrame) -> DataFrame:
+    """Share of each rostered player's events per recomputed zone, per match.
+
+    One row per match, roster identity and zone that occurs; ``share`` is the
+    zone's events over all of that player's events in the match, so the
+    shares of one player and match add up to 1.
+    """
+    key = ["match_id", "player_id", "player_name", "team_id", "team_name"]
+    cells = zones.groupBy(*key, "field_zone").agg(F.sum("events_count").cast("bigint").alias("events"))
+    totals = cells.groupBy(*key).agg(F.sum("events").cast("bigint").alias("player_events"))
+    return (cells.join(totals, key, "inner")
+            .select(*key, "field_zone", "events", "player_events",
+                    (F.col("events").cast("double") / F.col("player_events").cast("double")).alias("share")))
+
+
 def team_options(metrics: DataFrame) -> DataFrame:
     """Distinct team names of the player metrics mart, for the team filter."""
     return metrics.select("team_name").distinct()
@@ -236,3 +251,13 @@ FROM ({PLAYER_ZONE_ACTIVITY_SQL}) z GROUP BY player_name
 TEAM_OPTIONS_SQL = f"""
 SELECT DISTINCT team_name FROM ({PLAYER_MATCH_METRICS_SQL}) m
 """
+
+PLAYER_ZONE_SHARE_SQL = f"""
+WITH c AS (SELECT match_id, player_id, player_name, team_id, team_name, field_zone,
+                  CAST(sum(events_count) AS BIGINT) AS events
+           FROM ({PLAYER_ZONE_ACTIVITY_SQL}) z GROUP BY ALL)
+SELECT match_id, player_id, player_name, team_id, team_name, field_zone, events,
+  CAST(sum(events) OVER (PARTITION BY match_id, player_id, player_name, team_id, team_name) AS BIGINT) AS player_events,
+  CAST(events AS DOUBLE) / CAST(sum(events) OVER (PARTITION BY match_id, player_id, player_name, team_id, team_name) AS DOUBLE) AS share
+FROM c
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.operators import joins, marts, quality, reports
-from pitchlake.operators.phases import possession_phase_summary, possession_phases
+from pitchlake.operators.phases import phase_territory, possession_phase_summary, possession_phases
 from pitchlake.session import ensure_utc
 from pitchlake.sources.tables import (
     read_events, read_matches, read_players, scan_match_events,
@@ -190,6 +190,15 @@ def run_possession_phase_summary(spark, tables_dir):
     return possession_phase_summary(read_events(spark, tables_dir))
 
 
+def run_phase_territory(spark, tables_dir):
+    ensure_utc(spark)
+    return phase_territory(read_events(spark, tables_dir))
+
+
+def run_player_zone_share(spark, tables_dir):
+    return reports.player_zone_share(zones_mart(spark, tables_dir))
+
+
 def run_scan_match_events(spark, tables_dir, match_ids=(7,)):
     """Events of the chosen matches (default match 7) read straight from the table."""
     ensure_utc(spark)

@@ -137,6 +137,23 @@ def test_phases_rise_on_team_change(spark):
     assert [p for _, p in got] == [1, 1, 2, 2, 2, 2, 3]
 
 
+def test_phase_territory_follows_direction_of_play(spark):
+    evs = [event(event_id=1, team_id=1, x=20.0, seconds=0), event(event_id=2, team_id=1, x=50.0, seconds=2),
+           event(event_id=3, team_id=2, x=60.0, seconds=4), event(event_id=4, team_id=2, x=40.0, seconds=6),
+           event(event_id=5, team_id=3, x=40.0, seconds=8)]
+    rows = {r.derived_phase: r for r in phases.phase_territory(events_df(spark, evs)).collect()}
+    assert (rows[1].metres_gained, rows[1].start_zone, rows[1].end_zone) == (30.0, "own_22", "midfield")
+    assert (rows[2].metres_gained, rows[2].events) == (20.0, 2)
+    assert rows[3].metres_gained is None and rows[3].start_zone == "midfield"
+
+
+def test_zone_shares_add_up_to_one(spark):
+    evs = [event(event_id=1, x=10.0), event(event_id=2, x=10.0), event(event_id=3, x=80.0)]
+    zones = marts.player_zone_activity(events_df(spark, evs), players_df(spark, [player()]))
+    shares = {r.field_zone: r.share for r in reports.player_zone_share(zones).collect()}
+    assert shares == {"own_22": 2 / 3, "opp_22": 1 / 3}
+
+
 # -- metric series and alerts (evaluations every 30 s from S0) ---------------
 
 def _secs(ts):

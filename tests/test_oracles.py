@@ -50,6 +50,8 @@ CASES = [
     (jobs.run_stored_zone_mismatch, quality.STORED_ZONE_MISMATCH_SQL),
     (jobs.run_possession_phases, phases.POSSESSION_PHASES_SQL),
     (jobs.run_possession_phase_summary, phases.POSSESSION_PHASE_SUMMARY_SQL),
+    (jobs.run_phase_territory, phases.PHASE_TERRITORY_SQL),
+    (jobs.run_player_zone_share, reports.PLAYER_ZONE_SHARE_SQL),
     (mon.run_metric_series, mon.METRIC_SERIES_SQL),
     (mon.run_metric_last_value, mon.METRIC_LAST_VALUE_SQL),
     (mon.run_target_availability, mon.TARGET_AVAILABILITY_SQL),
