@@ -100,6 +100,23 @@ def alert_states(evaluated: DataFrame, interval: int = EVALUATION_INTERVAL,
     return active.unionByName(inactive).select(*ALERT_COLUMNS)
 
 
+def alert_episodes(states: DataFrame) -> DataFrame:
+    """One row per unbroken run of true evaluations of an alert on a series.
+
+    ``active_since`` starts the run and ``last_active`` is its last true
+    evaluation; ``fired`` tells whether the run reached ``firing`` and
+    ``firing_since`` when; ``peak_value`` is the largest evaluated value.
+    """
+    active = states.where(F.col("state") != F.lit("inactive"))
+    firing = F.col("state") == F.lit("firing")
+    return active.groupBy("alert", "severity", "job", "instance", "active_since").agg(
+        F.max("ts").alias("last_active"),
+        F.count(F.lit(1)).cast("bigint").alias("evaluations"),
+        F.max(firing).alias("fired"),
+        F.min(F.when(firing, F.col("ts"))).alias("firing_since"),
+        F.max("value").alias("peak_value"))
+
+
 def evaluate_rules(samples: DataFrame, rules, start, end,
                    interval: int = EVALUATION_INTERVAL) -> DataFrame:
     """All rules' alert states over a sample table, as the monitor would evaluate them."""
@@ -139,3 +156,14 @@ FROM a
 UNION ALL
 SELECT alert, severity, summary, job, instance, ts, value, 'inactive', CAST(NULL AS TIMESTAMPTZ) FROM v WHERE NOT cond
 """
+
+
+def alert_episodes_sql(rules, start: str, end: str, interval: int = EVALUATION_INTERVAL) -> str:
+    return f"""
+SELECT alert, severity, job, instance, active_since, max(ts) AS last_active,
+  CAST(count(*) AS BIGINT) AS evaluations, bool_or(state = 'firing') AS fired,
+  min(CASE WHEN state = 'firing' THEN ts END) AS firing_since, max(value) AS peak_value
+FROM ({alert_states_sql(rules, start, end, interval)}) s
+WHERE state <> 'inactive'
+GROUP BY alert, severity, job, instance, active_since
+"""

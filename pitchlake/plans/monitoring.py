@@ -106,6 +106,12 @@ def run_monitoring_alerts(spark, tables_dir, start=WINDOW_START, end=WINDOW_END)
     return alerts.evaluate_rules(_samples(spark, tables_dir), alerts.DEFAULT_RULES, start, end)
 
 
+def run_alert_episodes(spark, tables_dir, start=WINDOW_START, end=WINDOW_END):
+    """Runs of true evaluations of the three rules, for incident review."""
+    return alerts.alert_episodes(
+        alerts.evaluate_rules(_samples(spark, tables_dir), alerts.DEFAULT_RULES, start, end))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what the monitoring jobs return, used as test oracles.
 
@@ -132,3 +138,4 @@ ALERT_TARGET_DOWN_SQL = alerts.alert_states_sql([alerts.TARGET_DOWN], WINDOW_STA
 ALERT_HIGH_MEMORY_SQL = alerts.alert_states_sql([alerts.HIGH_MEMORY], WINDOW_START, WINDOW_END)
 ALERT_FAILED_QUERIES_SQL = alerts.alert_states_sql([alerts.FAILED_QUERIES], WINDOW_START, WINDOW_END)
 MONITORING_ALERTS_SQL = alerts.alert_states_sql(alerts.DEFAULT_RULES, WINDOW_START, WINDOW_END)
+ALERT_EPISODES_SQL = alerts.alert_episodes_sql(alerts.DEFAULT_RULES, WINDOW_START, WINDOW_END)

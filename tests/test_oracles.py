@@ -67,6 +67,7 @@ CASES = [
     (mon.run_alert_high_memory, mon.ALERT_HIGH_MEMORY_SQL),
     (mon.run_alert_failed_queries, mon.ALERT_FAILED_QUERIES_SQL),
     (mon.run_monitoring_alerts, mon.MONITORING_ALERTS_SQL),
+    (mon.run_alert_episodes, mon.ALERT_EPISODES_SQL),
 ]
 
 
