@@ -38,71 +38,86 @@ def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_metric_series(spark, tables_dir, names=None, job=None, start=LAST_HOUR_START,
                       end=WINDOW_END, step=SCRAPE_STEP):
+    """Value of each gauge series at every 15 s step of the last hour."""
     return timeseries.metric_series(_samples(spark, tables_dir), names or GAUGES, start, end,
                                     step=step, job=job)
 
 
 def run_metric_last_value(spark, tables_dir, names=None, start=None, end=None):
+    """Last non-null value of each series within a time range."""
     return timeseries.metric_last_value(_samples(spark, tables_dir), names, start, end)
 
 
 def run_target_availability(spark, tables_dir, jobs=None):
+    """Latest 'up' sample per scraped target, as UP or DOWN."""
     return timeseries.target_availability(_samples(spark, tables_dir), jobs or SCRAPE_JOBS)
 
 
 def run_counter_increase(spark, tables_dir, names=None, window=300, start=WINDOW_START,
                          end=WINDOW_END, step=SCRAPE_STEP):
+    """Five-minute growth of the failure counters at every step."""
     return timeseries.counter_increase(_samples(spark, tables_dir), names or FAILURE_COUNTERS,
                                        start, end, window=window, step=step)
 
 
 def run_counter_rate(spark, tables_dir, names=None, window=60, start=WINDOW_START,
                      end=WINDOW_END, step=SCRAPE_STEP):
+    """Per-second growth of the query and I/O counters at every step."""
     return timeseries.counter_rate(_samples(spark, tables_dir),
                                    names or (QUERY_COUNTERS + IO_COUNTERS), start, end,
                                    window=window, step=step)
 
 
 def run_memory_now(spark, tables_dir):
+    """Current tracked memory of each database node."""
     return timeseries.metric_last_value(_samples(spark, tables_dir), [MEMORY],
                                         by=("job", "instance"))
 
 
 def run_memory_usage_series(spark, tables_dir, start=LAST_HOUR_START, end=WINDOW_END):
+    """Tracked memory of each node every 15 s over the last hour."""
     series = timeseries.metric_series(_samples(spark, tables_dir), [MEMORY], start, end)
     return series.select("job", "instance", "ts", "value")
 
 
 def run_load_gauges_panel(spark, tables_dir, start=LAST_HOUR_START, end=WINDOW_END):
+    """Running queries, HTTP connections and broker tasks over the last hour."""
     return timeseries.metric_series(_samples(spark, tables_dir), LOAD_GAUGES, start, end)
 
 
 def run_query_rate_panel(spark, tables_dir, start=LAST_HOUR_START, end=WINDOW_END):
+    """Queries, selects and inserts per second over the last hour."""
     return timeseries.counter_rate(_samples(spark, tables_dir), QUERY_COUNTERS, start, end, window=60)
 
 
 def run_disk_io_panel(spark, tables_dir, start=LAST_HOUR_START, end=WINDOW_END):
+    """Bytes read and written per second over the last hour."""
     return timeseries.counter_rate(_samples(spark, tables_dir), IO_COUNTERS, start, end, window=60)
 
 
 def run_failed_queries_panel(spark, tables_dir, start=LAST_HOUR_START, end=WINDOW_END):
+    """Failed queries and inserts over the trailing five minutes, last hour."""
     return timeseries.counter_increase(_samples(spark, tables_dir), FAILURE_COUNTERS, start, end,
                                        window=300)
 
 
 def run_alert_target_down(spark, tables_dir, start=WINDOW_START, end=WINDOW_END):
+    """Alert states: 'up' equal to 0 held for one minute (critical)."""
     return alerts.evaluate_rules(_samples(spark, tables_dir), [alerts.TARGET_DOWN], start, end)
 
 
 def run_alert_high_memory(spark, tables_dir, start=WINDOW_START, end=WINDOW_END):
+    """Alert states: tracked memory above 1.5e9 bytes for five minutes (warning)."""
     return alerts.evaluate_rules(_samples(spark, tables_dir), [alerts.HIGH_MEMORY], start, end)
 
 
 def run_alert_failed_queries(spark, tables_dir, start=WINDOW_START, end=WINDOW_END):
+    """Alert states: any failed query in the trailing five minutes (warning)."""
     return alerts.evaluate_rules(_samples(spark, tables_dir), [alerts.FAILED_QUERIES], start, end)
 
 
 def run_monitoring_alerts(spark, tables_dir, start=WINDOW_START, end=WINDOW_END):
+    """All three alert rules evaluated every 30 s."""
     return alerts.evaluate_rules(_samples(spark, tables_dir), alerts.DEFAULT_RULES, start, end)
 
 
