@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitchlake.functions.zones import absolute_zone, field_zone
 from pitchlake.operators import alerts, marts, phases, reports, timeseries
