@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.operators.ordered import ordered_scan
 from pitchlake.operators.timeseries import (
     counter_increase, counter_increase_sql, metric_series, metric_series_sql,
 )
@@ -79,16 +78,22 @@ def rule_values(samples: DataFrame, rule: AlertRule, start, end,
         condition(rule, F.col("value")).alias("cond"), F.lit(rule.hold).alias("hold"))
 
 
-def alert_states(evaluated: DataFrame, interval: int = EVALUATION_INTERVAL,
-                 segments: int | None = None) -> DataFrame:
-    """States from evaluations ``(alert, severity, summary, job, instance, ts, value, cond, hold)``."""
-    def run_start(current, previous):
-        return F.when(previous.isNull() | (current - previous != F.lit(interval)), current)
+def alert_states(evaluated: DataFrame, interval: int = EVALUATION_INTERVAL) -> DataFrame:
+    """States from evaluations ``(alert, severity, summary, job, instance, ts, value, cond, hold)``.
 
-    true_rows = (evaluated.where(F.col("cond"))
-                 .withColumn("_t", F.unix_seconds("ts")))
-    runs = ordered_scan(true_rows, ["alert", "job", "instance"], ["_t"], "_t", run_start,
-                        "max", "_since", segments)
+    Evaluations lie on a fixed grid of ``interval`` seconds, so one series has
+    at most one row per grid step of the evaluated range however many samples
+    arrive: the per-series windows below are bounded by the range, not by the
+    data. Consecutive true evaluations share ``t / interval - rank``; the
+    run's start is the least ``t`` of that island.
+    """
+    series = ["alert", "job", "instance"]
+    true_rows = evaluated.where(F.col("cond")).withColumn("_t", F.unix_seconds("ts"))
+    by_time = Window.partitionBy(*series).orderBy("_t")
+    islands = true_rows.withColumn(
+        "_island", F.floor(F.col("_t") / F.lit(interval)) - F.row_number().over(by_time))
+    runs = islands.withColumn(
+        "_since", F.min("_t").over(Window.partitionBy(*series, "_island")))
     held = F.col("_t") - F.col("_since") >= F.col("hold")
     active = runs.select(
         "alert", "severity", "summary", "job", "instance", "ts", "value",

@@ -42,3 +42,22 @@ def test_scan_matches_brute_force(spark):
             prev_team, prev_t = team, t
     assert got_sum == expected_sum
     assert got_max == expected_max
+
+
+def test_scan_does_not_depend_on_exchange_reuse(spark):
+    rng = random.Random(3)
+    rows = [(0, i, rng.choice([1, 2])) for i in range(20000)]
+    df = spark.createDataFrame(rows, "k int, o int, team int").repartition(8)
+    expected, total, prev = {}, 0, None
+    for _, o, team in rows:
+        total += 1 if prev is not None and team != prev else 0
+        prev = team
+        expected[o] = total
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r.o: r.ph for r in ordered_scan(df, ["k"], ["o"], "team", _change, "sum", "ph",
+                                                segments=32).collect()}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert got == expected
