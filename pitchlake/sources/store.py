@@ -129,7 +129,7 @@ class EventStore:
         """Keep undecodable lines with their raw text under ``batch_token``; rerunnable."""
         rows = rejected.select(*QUARANTINE.fieldNames()).withColumn("ingest_batch", F.lit(batch_token))
         with dynamic_partition_overwrite(rejected.sparkSession):
-            rows.coalesce(1).write.insertInto(self.quarantine_table, overwrite=True)
+            rows.write.insertInto(self.quarantine_table, overwrite=True)
 
     def read_events(self, match_ids=None) -> DataFrame:
         """The stored log in its 15 columns; with ``match_ids`` only those partitions are read."""
