@@ -111,14 +111,19 @@ def event_log_quality(events: DataFrame, players: DataFrame, matches: DataFrame)
     return totals.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack_args}) AS (check_name, value)")
 
 
-def team_labels(players: DataFrame, events: DataFrame, matches: DataFrame) -> DataFrame:
-    """Display name of every team id in the roster, the events or the matches."""
+def team_labels(players: DataFrame, events: DataFrame, matches: DataFrame,
+                labels: dict[int, str] | None = None) -> DataFrame:
+    """Display name of every team id in the roster, the events or the matches.
+
+    ``labels`` maps team ids to fixed names (default: the two demo clubs);
+    every other id is shown as the prefix followed by the id.
+    """
     ids = (events.select("team_id")
            .unionByName(players.select("team_id"))
            .unionByName(matches.select(F.col("home_team_id").alias("team_id")))
            .unionByName(matches.select(F.col("away_team_id").alias("team_id")))
            .distinct())
-    return ids.select("team_id", team_label("team_id").alias("team_name"))
+    return ids.select("team_id", team_label("team_id", labels).alias("team_name"))
 
 
 # ---------------------------------------------------------------------------

@@ -86,11 +86,11 @@ def run_absolute_zones(spark, tables_dir):
     return marts.absolute_zones(read_events(spark, tables_dir))
 
 
-def run_team_labels(spark, tables_dir):
+def run_team_labels(spark, tables_dir, labels=None):
     """Display name of every team id in the roster, events or matches."""
     ensure_utc(spark)
     return quality.team_labels(read_players(spark, tables_dir), read_events(spark, tables_dir),
-                               read_matches(spark, tables_dir))
+                               read_matches(spark, tables_dir), labels)
 
 
 def run_team_match_kpis(spark, tables_dir):
@@ -121,7 +121,10 @@ def run_active_players(spark, tables_dir):
 
 
 def run_team_filtered_metrics(spark, tables_dir, teams=None):
-    """The player metrics mart restricted to chosen team names."""
+    """The player metrics mart restricted to chosen team names.
+
+    Without ``teams`` the two demo clubs are chosen; an empty list keeps every row.
+    """
     chosen = reports.DEFAULT_FILTER_TEAMS if teams is None else teams
     return reports.team_filter(metrics_mart(spark, tables_dir), chosen)
 

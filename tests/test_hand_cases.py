@@ -122,6 +122,17 @@ def test_team_filter(spark):
     assert reports.team_filter(m, ["стрела"]).count() == 0
 
 
+def test_team_labels_are_parameters(spark):
+    from pitchlake.operators.quality import team_labels
+    evs = events_df(spark, [event(team_id=0), event(team_id=2)])
+    roster = players_df(spark, [player(team_id=1)])
+    matches = spark.createDataFrame([], "match_id bigint, home_team_id int, away_team_id int")
+    default = {r.team_id: r.team_name for r in team_labels(roster, evs, matches).collect()}
+    assert default == {0: "Команда 0", 1: "Стрела", 2: "Ак Барс"}
+    custom = {r.team_id: r.team_name for r in team_labels(roster, evs, matches, {2: "Away"}).collect()}
+    assert custom == {0: "Команда 0", 1: "Команда 1", 2: "Away"}
+
+
 def test_empty_log(spark):
     empty = events_df(spark, [])
     assert reports.event_count(empty).collect()[0].value == 0
