@@ -1,22 +1,27 @@
 """Running computations along an order, without one task per group.
 
 A window partitioned by a group key sends a whole group to one task; a
-single hot match or series would then be processed by one core. Here the
-rows are cut into contiguous segments of the full sort key instead, so a hot
-group is split into pieces of similar size. Split points come from a small
-sample of the sort key (a bounded number of rows per segment, as a range
-partitioner would take) and are fixed as literals in the plan: each row's
-segment is a deterministic comparison against them, so a recomputed task
-always lands in the same segment. Each segment is scanned locally with
+single hot match would then be processed by one core. Here the rows are
+range-partitioned on the full sort key instead, so a hot group is split into
+contiguous segments of similar size. Each segment is scanned locally with
 window functions; a fix-up table, at most two rows per segment, then carries
 the previous value and the running aggregate across segment boundaries and
-is broadcast back (its size is bounded by the number of segments).
+is broadcast back (its size is bounded by the number of segments, not by the
+data).
+
+The rows and the fix-up table must see the same segments. Both read one
+range exchange: Spark reuses identical exchanges within a plan when
+``spark.sql.exchange.reuse`` is on (the default), and a recomputed task
+reads the same shuffle dependency, hence the same range bounds. With reuse
+turned off the segmented rows are persisted instead, so that both sides
+read one computation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,51 +48,6 @@ def _combine(how: str, *cols: Column) -> Column:
     return F.greatest(*cols)
 
 
-SAMPLE_ROWS_PER_SEGMENT = 64
-_SAMPLE_SEED = 20240101
-
-
-def split_points(df: DataFrame, sort_cols: list, segments: int) -> list[tuple]:
-    """Up to ``segments - 1`` increasing split points of the sort key, from a sample.
-
-    Runs two small jobs: a row count and a sample of about
-    ``SAMPLE_ROWS_PER_SEGMENT * segments`` sort keys, sorted by Spark in one task.
-    """
-    if segments <= 1:
-        return []
-    keys = df.select(*sort_cols)
-    total = keys.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, 1.5 * SAMPLE_ROWS_PER_SEGMENT * segments / total)
-    # The sample is small: sort it in one task rather than with a global sort.
-    sample = (keys.sample(False, fraction, _SAMPLE_SEED).coalesce(1)
-              .sortWithinPartitions(*keys.columns).collect())
-    points, last = [], None
-    for i in range(1, segments):
-        if not sample:
-            break
-        point = tuple(sample[min(len(sample) - 1, (i * len(sample)) // segments)])
-        if point != last:
-            points.append(point)
-            last = point
-    return points
-
-
-def _literal_key(point: tuple, types) -> Column:
-    return F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(point, types))])
-
-
-def segment_of(key: Column, points: list[tuple], types) -> Column:
-    """Index of the first split point not below ``key`` (or len(points)), by binary search."""
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= _literal_key(points[mid], types), node(lo, mid)).otherwise(node(mid + 1, hi))
-    return node(0, len(points))
-
-
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, value: str,
                  increment: Callable[[Column, Column], Column], how: str, out: str,
                  segments: int | None = None) -> DataFrame:
@@ -104,11 +64,10 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, value: str
     n = segments or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     original = df.columns
 
-    sort_cols = [F.col(k) for k in keys] + order_cols
-    key_cols = [c.alias(f"k{i}") for i, c in enumerate(sort_cols)]
-    types = [f.dataType for f in df.select(*key_cols).schema.fields]
-    points = split_points(df, sort_cols, n)
-    ranged = df.withColumn(_SEG, segment_of(F.struct(*key_cols), points, types))
+    ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
+              .withColumn(_SEG, F.spark_partition_id()))
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
     w = Window.partitionBy(_SEG, *keys).orderBy(*order_cols)
     v = F.col(value)
     local = (ranged
