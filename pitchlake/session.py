@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -101,3 +102,19 @@ def ship_package(spark: SparkSession) -> None:
                     archive.write(full, os.path.relpath(full, parent))
     sc.addPyFile(path)
     sc._pitchlake_shipped = True
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Shuffle (and state store) partitions for stateful streaming queries started in the block.
+
+    A stateful query fixes its partition count in the checkpoint when it first
+    starts; the default is one partition per core of the cluster.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
