@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pitchlake.llm import byte_bpe, mixing, quality_cnn, toxicity_cnn
+from pitchlake.llm import byte_bpe, mixing, prefix_fingerprint, quality_cnn, quality_rules, toxicity_cnn
 from pitchlake.llm.textbytes import held_out, read_corpus
 from pitchlake.session import checkpoint_root
 
@@ -24,6 +24,18 @@ def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("quality_kept").cast("int").alias("predicted"))
 
 
+def run_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how like it stays to an edited version and to its neighbour."""
+    return prefix_fingerprint.fingerprint_documents(read_corpus(spark, tables_dir))
+
+
+def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether base limits and learned rules keep it."""
+    documents = read_corpus(spark, tables_dir).select("doc_id", "text")
+    rules = quality_rules.fit_rules(documents, read_corpus(spark, tables_dir, "labels"))
+    return quality_rules.apply_rules(documents, rules).select("doc_id", *quality_rules.COUNTS[:5], "base_failed", "kept")
+
+
 def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, and whether it is over its language's threshold."""
     documents = read_corpus(spark, tables_dir)
