@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pitchlake.llm import byte_bpe, mixing, prefix_fingerprint, quality_cnn, quality_rules, site_style_tree, toxicity_cnn
+from pitchlake.llm import byte_bpe, mixing, prefix_fingerprint, quality_cnn, quality_rules, repeated_spans, site_style_tree, toxicity_cnn
 from pitchlake.llm.textbytes import held_out, read_corpus
 from pitchlake.session import checkpoint_root
 
@@ -52,6 +52,11 @@ def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sizes(sizes).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def run_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 200-byte strings that occur elsewhere."""
+    return repeated_spans.removal_digests(repeated_spans.mark_repeats(read_corpus(spark, tables_dir).select("doc_id", "text")))
+
+
 def run_page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page, without the furniture of its site."""
     pages = read_corpus(spark, tables_dir, "pages").select("page_id", "url", "html")
