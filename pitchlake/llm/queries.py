@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pitchlake.llm import byte_bpe, mixing, prefix_fingerprint, quality_cnn, quality_rules, repeated_spans, site_style_tree, toxicity_cnn
+from pitchlake.llm import byte_bpe, mixing, prefix_fingerprint, quality_cnn, quality_rules, repeated_spans, shingle_join, site_style_tree, toxicity_cnn
 from pitchlake.llm.textbytes import held_out, read_corpus
 from pitchlake.session import checkpoint_root
 
@@ -57,6 +57,12 @@ def run_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_spans.removal_digests(repeated_spans.mark_repeats(read_corpus(spark, tables_dir).select("doc_id", "text")))
 
 
+def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate component of every document, by 5-word shingles and a similarity of 0.8."""
+    found = shingle_join.near_duplicates(read_corpus(spark, tables_dir).select("doc_id", "text"))
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
 def run_page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page, without the furniture of its site."""
     pages = read_corpus(spark, tables_dir, "pages").select("page_id", "url", "html")

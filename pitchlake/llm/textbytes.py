@@ -96,3 +96,8 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
 def span_hashes(prefix: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hashes of the spans [first, last), equal wherever the bytes are equal."""
     return mix((prefix[last] - prefix[first]) * powers(len(prefix), inverse=True)[first])
+
+
+def broadcast_if_small(rows: DataFrame, most: int) -> DataFrame:
+    """``rows`` (stored, so cheap to count) marked for broadcast if there are at most ``most`` of them."""
+    return F.broadcast(rows) if rows.limit(most + 1).count() <= most else rows
