@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pitchlake.llm import byte_bpe, mixing, prefix_fingerprint, quality_cnn, quality_rules, repeated_spans, shingle_join, site_style_tree, toxicity_cnn
+from pitchlake.llm import byte_bpe, mixing, prefix_fingerprint, quality_cnn, quality_rules, repeated_spans, shingle_join, site_style_tree, toxicity_cnn, warc_derivatives
 from pitchlake.llm.textbytes import held_out, read_corpus
 from pitchlake.session import checkpoint_root
 
@@ -63,6 +63,12 @@ def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id")
 
 
+def run_warc_derivatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata and plain-text conversion records of every web page's response record."""
+    responses = warc_derivatives.page_responses(read_corpus(spark, tables_dir, "pages"))
+    return warc_derivatives.derive_records(responses)
+
+
 def run_page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page, without the furniture of its site."""
     pages = read_corpus(spark, tables_dir, "pages").select("page_id", "url", "html")
