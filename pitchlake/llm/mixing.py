@@ -98,8 +98,9 @@ def mix_sizes(sizes: DataFrame, **settings) -> DataFrame:
     """Add ``source_size``, ``target`` and ``taken`` to every row of ``source``, ``size`` and ``mix_key``.
 
     Rows with a null source form a source of their own. A document without words takes none. An empty
-    table gives an empty result.
+    table gives an empty result. Columns of the new names are replaced.
     """
+    sizes = sizes.drop("source_size", "target", "taken", "epochs", "cut_key", "at_cut")
     mixed = with_source(sizes, mixing_plan(sizes, **settings)).withColumn("taken", taken_words())
     return mixed.drop("epochs", "cut_key", "at_cut")
 

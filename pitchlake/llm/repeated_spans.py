@@ -202,11 +202,12 @@ def mark_repeats(documents: DataFrame, window: int = WINDOW, **settings) -> Data
 
     Bytes under these windows repeat. Texts shorter than a window, empty and null ones have none.
     """
-    own = documents.drop("key", "removals").withColumn("key", text_key())
-    texts = own.select(F.col("doc_id").cast("long").alias("doc_id"), "key", F.coalesce("text", F.lit("")).alias("text"))
+    own = documents.drop("removals").withColumn("__key", text_key())
+    texts = own.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("__key").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     found = find_repeats(texts, window, **settings).groupBy("doc_id", "key").agg(F.collect_set(F.struct("first", "windows")).alias("removals"))
-    found = found.select(F.col("doc_id").alias("found_id"), F.col("key").alias("found_key"), "removals")
-    return own.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("key") == F.col("found_key")), "left").drop("key", "found_id", "found_key")
+    found = found.select(F.col("doc_id").alias("__found_id"), F.col("key").alias("__found_key"), "removals")
+    return own.join(found, F.col("doc_id").eqNullSafe(F.col("__found_id")) & (F.col("__key") == F.col("__found_key")), "left").drop(
+        "__key", "__found_id", "__found_key")
 
 
 def kept_bytes(text: bytes, removals: list[tuple[int, int]], window: int) -> tuple[bytes, int]:
