@@ -26,8 +26,12 @@ PCT_COLUMNS = [
 def guarded_pct(successes, attempts) -> Column:
     """100 * successes / attempts to two decimals, halves to even; 0.0 without attempts."""
     s, n = as_col(successes), as_col(attempts)
-    raw = F.lit(100.0) * s.cast("double") / n.cast("double")
-    return F.when(n > 0, F.rint(raw * F.lit(100.0)) / F.lit(100.0)).otherwise(F.lit(0.0))
+    # In whole hundredths: floating point would move some exact halves.
+    scaled, divisor = s.cast("bigint") * F.lit(10_000), F.when(n > 0, n.cast("bigint"))
+    rest = scaled % divisor
+    whole = ((scaled - rest) / divisor).cast("bigint")
+    up = (rest * F.lit(2) > divisor) | ((rest * F.lit(2) == divisor) & (whole % F.lit(2) == F.lit(1)))
+    return F.coalesce((whole + up.cast("bigint")) / F.lit(100.0), F.lit(0.0))
 
 
 def kpi_conditions(event_type="event_type", gain_line="gain_line",

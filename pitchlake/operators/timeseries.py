@@ -35,6 +35,12 @@ def select_series(samples: DataFrame, names=None, job=None, jobs=None) -> DataFr
     return out
 
 
+def in_range(samples: DataFrame, first_s: int, last_s: int) -> DataFrame:
+    """Samples within a range of epoch seconds; the condition reaches the Parquet reader."""
+    return samples.where(F.col("ts").between(F.lit(dt.datetime.fromtimestamp(first_s, dt.timezone.utc)),
+                                             F.lit(dt.datetime.fromtimestamp(last_s, dt.timezone.utc))))
+
+
 def with_neighbours(samples: DataFrame, horizon_seconds: int) -> DataFrame:
     """Deduplicated samples with ``ts_us`` and the previous and next sample of the series.
 
@@ -87,7 +93,8 @@ def metric_series(samples: DataFrame, names, start, end, step: int = 15,
                   lookback: int = 300, job=None) -> DataFrame:
     """Value of each series at every step: its latest sample in [t - lookback, t]."""
     start_s, end_s = epoch_seconds(start), epoch_seconds(end)
-    s = with_neighbours(select_series(samples, names, job), lookback)
+    wanted = in_range(select_series(samples, names, job), start_s - lookback, end_s)
+    s = with_neighbours(wanted, lookback)
     valid_to = F.least(F.col("ts_us") + F.lit(lookback * _US),
                        F.coalesce(F.col("next_ts_us") - F.lit(1), F.lit(2 ** 62)))
     steps = _steps_between(F.col("ts_us"), valid_to, start_s, end_s, step)
@@ -127,7 +134,7 @@ def counter_increase(samples: DataFrame, names, start, end, window: int = 300,
     gap, and the start is capped where the counter would have been zero.
     """
     start_s, end_s = epoch_seconds(start), epoch_seconds(end)
-    s = with_neighbours(select_series(samples, names), window)
+    s = with_neighbours(in_range(select_series(samples, names), start_s - window, end_s), window)
     diff = F.when(F.col("value") >= F.col("prev_value"), F.col("value") - F.col("prev_value")
                   ).otherwise(F.col("value"))
     steps = _steps_between(F.col("ts_us"), F.col("ts_us") + F.lit(window * _US),

@@ -32,7 +32,7 @@ from pitchlake.session import ship_package
 HEARTBEAT_METRIC = "watermark_heartbeat"
 
 _STATE_SCHEMA = ("ts_us array<bigint>, vals array<double>, next_t bigint, "
-                 "since bigint, last_true bigint")
+                 "since array<bigint>, last_true array<bigint>")
 _US = 1_000_000
 
 
@@ -68,13 +68,16 @@ def _holds(rule: AlertRule, value: float) -> bool:
     return value > rule.threshold if rule.op == ">" else value == rule.threshold
 
 
-def make_evaluator(rules=DEFAULT_RULES, start_s: int = 0, end_s: int = 2 ** 40,
+def make_evaluator(rules=DEFAULT_RULES, start_s: int | None = None, end_s: int = 2 ** 40,
                    interval: int = EVALUATION_INTERVAL):
-    """The per-series state function for ``applyInPandasWithState``."""
+    """The per-series state function for ``applyInPandasWithState``.
+
+    Without ``start_s`` a series is evaluated from its first sample on. Every rule has a hold state
+    of its own; -1 stands for none.
+    """
     by_metric = {}
     for rule in rules:
         by_metric.setdefault(rule.metric, []).append(rule)
-    first_t = -((-start_s) // interval) * interval
     keep_us = max([LOOKBACK] + [r.window for r in rules]) * _US
 
     def evaluate(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -83,7 +86,7 @@ def make_evaluator(rules=DEFAULT_RULES, start_s: int = 0, end_s: int = 2 ** 40,
             ts_list, val_list, next_t, since, last_true = state.get
             ts_list, val_list = list(ts_list), list(val_list)
         else:
-            ts_list, val_list, next_t, since, last_true = [], [], first_t, None, None
+            ts_list, val_list, next_t, since, last_true = [], [], None, [], []
         for pdf in batches:
             ts_list.extend(pdf["ts_us"].astype("int64").tolist())
             val_list.extend(pdf["value"].astype("float64").tolist())
@@ -95,30 +98,34 @@ def make_evaluator(rules=DEFAULT_RULES, start_s: int = 0, end_s: int = 2 ** 40,
             if state.exists:
                 state.remove()
             return
-        watermark_s = state.getCurrentWatermarkMs() // 1000
+        if next_t is None:
+            begin_s = start_s if start_s is not None or not len(ts) else int(ts[0]) // _US
+            next_t = -(-(begin_s or 0) // interval) * interval
+        since, last_true = (list(x) or [-1] * len(rules_here) for x in (since, last_true))
+        watermark_ms = state.getCurrentWatermarkMs()
         # Evaluations strictly below the watermark can no longer change.
-        horizon = min(end_s, ((watermark_s - 1) // interval) * interval)
+        horizon = min(end_s, ((watermark_ms - 1) // (interval * 1000)) * interval)
         rows = []
         t = next_t
         while t <= horizon:
             t_us = t * _US
-            for rule in rules_here:
+            for k, rule in enumerate(rules_here):
                 if rule.kind == "gauge":
                     value = _gauge_value(ts, vals, t_us, LOOKBACK * _US)
                 else:
                     value = _increase(ts, vals, t_us, rule.window)
                 if value is None or not _holds(rule, value):
-                    since, last_true = None, None
+                    since[k] = last_true[k] = -1
                     if value is not None:
                         rows.append((rule.name, rule.severity, rule.summary, job, instance, t, value,
                                      "inactive", None))
                     continue
-                if last_true is None or last_true != t - interval:
-                    since = t
-                last_true = t
-                state_name = "firing" if t - since >= rule.hold else "pending"
+                if last_true[k] == -1 or last_true[k] != t - interval:
+                    since[k] = t
+                last_true[k] = t
+                state_name = "firing" if t - since[k] >= rule.hold else "pending"
                 rows.append((rule.name, rule.severity, rule.summary, job, instance, t, value,
-                             state_name, since))
+                             state_name, since[k]))
             t += interval
         next_t = t
         keep = ts >= (next_t * _US - keep_us - interval * _US)
@@ -141,7 +148,7 @@ def stream_alert_states(samples: DataFrame, rules=DEFAULT_RULES, start=None, end
                         interval: int = EVALUATION_INTERVAL) -> DataFrame:
     """Streaming alert states, emitted once per series and evaluation (append mode)."""
     ship_package(samples.sparkSession)
-    start_s = epoch_seconds(start) if start is not None else 0
+    start_s = epoch_seconds(start) if start is not None else None
     end_s = epoch_seconds(end) if end is not None else 2 ** 40
     metrics = sorted({r.metric for r in rules})
     wanted = F.col("metric").isin(metrics) & F.col("value").isNotNull()
