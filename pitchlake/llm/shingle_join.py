@@ -117,28 +117,28 @@ def _sets_of(texts: DataFrame) -> DataFrame:
             out = []
             for k, grams in enumerate(shingle_sets(*text_buffer(rows.column("text")))):
                 node = int(mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0]) if len(grams) else None
-                out += [(k, node, len(grams), j == 0, level, lacks, used.view(np.int64)) for j, (level, lacks, used) in enumerate(matrix_rows(grams))]
+                out += [(k, node, len(grams), j == 0, level, lacks, len(used), mix(used + np.uint64(level)).view(np.int64)) for j, (level, lacks, used) in enumerate(matrix_rows(grams))]
             text, *columns, grams = zip(*out)
             ends = np.concatenate([[0], np.cumsum([len(x) for x in grams])]).astype(np.int32)
-            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32()]
+            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int32()]
             yield pa.RecordBatch.from_arrays([*(rows.column(c).take(pa.array(text)) for c in ("doc_id", "key")), *map(pa.array, columns, kinds),
                                               pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(grams)))],
-                                             ["doc_id", "key", "node", "n", "main", "level", "lacks", "grams"])
+                                             ["doc_id", "key", "node", "n", "main", "level", "lacks", "used", "grams"])
 
-    return texts.mapInArrow(read, "doc_id long, key long, node long, n long, main boolean, level int, lacks int, grams array<long>")
+    return texts.mapInArrow(read, "doc_id long, key long, node long, n long, main boolean, level int, lacks int, used int, grams array<long>")
 
 
 def _matrix(sets: DataFrame) -> DataFrame:
-    """Entries ``node``, ``n``, ``level``, ``gram`` by which every row meets each of its partners."""
-    rows = sets.where("node is not null").groupBy("node", "level").agg(*(F.first(c).alias(c) for c in ("n", "lacks", "grams")))
-    entries = rows.select("node", "n", "level", "lacks", F.size("grams").alias("used"), F.explode("grams").alias("gram"))
-    common = entries.groupBy("level", "gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    shared = entries.join(common, ["level", "gram"]).groupBy("node", "level").agg(
-        F.first("n").alias("n"), F.first("lacks").alias("lacks"), F.first("used").alias("used"),
-        F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("columns"))
+    """Entries ``node``, ``n``, ``gram`` by which every row meets each of its partners."""
+    # Only two numbers of each entry are shuffled; what else a row needs joins it once its columns are chosen.
+    rows = sets.where("node is not null").withColumn("row", F.xxhash64("node", "level"))
+    entries = rows.groupBy("row").agg(F.first("grams").alias("grams")).select("row", F.explode("grams").alias("gram"))
+    common = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+    columns = entries.join(common, "gram").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("columns"))
+    facts = rows.groupBy("row").agg(*(F.first(c).alias(c) for c in ("node", "n", "lacks", "used")))
     needed = F.col("lacks") + 1 - (F.col("used") - F.size("columns"))
-    return (shared.where(needed > 0).select("node", "n", "level", F.explode(F.slice("columns", F.lit(1), needed)).alias("column"))
-            .select("node", "n", F.xxhash64("level", "column.gram").alias("gram")))
+    return (columns.join(facts, "row").where(needed > 0).select("node", "n", F.explode(F.slice("columns", F.lit(1), needed)).alias("column"))
+            .select("node", "n", F.col("column.gram").alias("gram")))
 
 
 def _grams_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -148,8 +148,8 @@ def _grams_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             packed = [x.tobytes() for x in shingle_sets(*text_buffer(rows.column("text")))]
             yield pa.RecordBatch.from_arrays([rows.column("node"), pa.array(packed, pa.binary())], ["node", "packed"])
 
-    wanted = broadcast_if_small(wanted.withColumnRenamed("key", "its_key"), BROADCAST_ROWS)
-    found = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["of_doc"]) & (F.col("key") == F.col("its_key")))
+    wanted = broadcast_if_small(wanted.withColumnRenamed("key", "__key"), BROADCAST_ROWS)
+    found = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["of_doc"]) & (F.col("key") == F.col("__key")))
     return found.select("node", "text").mapInArrow(pack, "node long, packed binary").dropDuplicates(["node"])
 
 
@@ -239,7 +239,7 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     kept = found.groupBy(F.col("doc_id").alias("kept_id"), F.when(F.col("doc_id").isNull(), F.col("key"))).agg(
         F.min("key").alias("kept_key"), F.count(F.lit(1)).alias("copies")).select("kept_id", "kept_key", "copies").checkpoint()
     repeats = not kept.where("copies > 1").isEmpty()
-    own = documents.withColumn("its_key", F.xxhash64("doc_id", "text"))
+    own = documents.withColumn("__key", F.xxhash64("doc_id", "text"))
     kept = broadcast_if_small(kept, BROADCAST_ROWS)
-    rows = own.join(kept, own["doc_id"].eqNullSafe(kept["kept_id"]) & (own["its_key"] == kept["kept_key"]), "left_semi")
-    return (rows.dropDuplicates(["doc_id", "its_key"]) if repeats else rows).drop("its_key")
+    rows = own.join(kept, own["doc_id"].eqNullSafe(kept["kept_id"]) & (own["__key"] == kept["kept_key"]), "left_semi")
+    return (rows.dropDuplicates(["doc_id", "__key"]) if repeats else rows).drop("__key")
