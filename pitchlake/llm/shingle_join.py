@@ -9,14 +9,15 @@ overlooked with a chance under MISS, less than that of a hash collision.
 Rows that meet in a column are multiplied block by block to count their overlap. First each column's rows
 are multiplied with one of them only. Links found there join most copies into components, and just rows of
 different components that share a column are multiplied after that, so groups of copies never make all
-their pairs, yet no link between components is lost.
+their pairs, yet no link between components is lost. Each entry carries a parity sketch of its row. Sketches
+differ in no more bits than the sets do in shingles, which rules most other pairs out without their sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ COLUMNS = 64                   # shingles of a long row that are used, at least;
 MISS = 1e-15
 BROADCAST_ROWS = 2_000_000     # keys of candidate texts that are broadcast at most; beyond, texts are shuffled
 PAIRS_PER_ROW = 20             # remaining pairs, for each entry of the matrix, up to which all are multiplied at once
-STAR_ROUNDS = 6                # tries to join components more cheaply before that
+STAR_ROUNDS = 6                # tries to join components more cheaply before that, as long as each halves what is left
+SKETCH_LONGS = 8               # 64-bit words of a parity sketch
+SKETCH_LEVELS = 2              # levels below a row's own from which its sketch takes shingles; each doubles them
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -93,6 +96,19 @@ def matrix_rows(grams: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
     return out
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """For each of 64 * SKETCH_LONGS parts of all hashes, whether the set has an odd number of them."""
+    bits = 64 * SKETCH_LONGS
+    odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def sketched_part(grams: np.ndarray, level: int) -> np.ndarray:
+    """The shingles that the sketch of a row in a block of this level is made from; all, at low levels."""
+    k = max(0, level - SKETCH_LEVELS)
+    return grams[:np.searchsorted(grams, np.uint64(1 << (64 - k)))] if k else grams
+
+
 def linked_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (least node that it reaches) for every node of links ``a``, ``b``.
 
@@ -117,28 +133,35 @@ def _sets_of(texts: DataFrame) -> DataFrame:
             out = []
             for k, grams in enumerate(shingle_sets(*text_buffer(rows.column("text")))):
                 node = int(mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0]) if len(grams) else None
-                out += [(k, node, len(grams), j == 0, level, lacks, len(used), mix(used + np.uint64(level)).view(np.int64)) for j, (level, lacks, used) in enumerate(matrix_rows(grams))]
-            text, *columns, grams = zip(*out)
+                for j, (level, lacks, used) in enumerate(matrix_rows(grams)):
+                    part = sketched_part(grams, level)
+                    out.append((k, node, len(grams), j == 0, level, lacks, len(used), len(part), parity_sketch(part), mix(used + np.uint64(level)).view(np.int64)))
+            text, *columns, sketches, grams = zip(*out)
             ends = np.concatenate([[0], np.cumsum([len(x) for x in grams])]).astype(np.int32)
-            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int32()]
+            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int32(), pa.int32()]
+            starts = np.arange(len(sketches) + 1, dtype=np.int32) * SKETCH_LONGS
             yield pa.RecordBatch.from_arrays([*(rows.column(c).take(pa.array(text)) for c in ("doc_id", "key")), *map(pa.array, columns, kinds),
+                                              pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(sketches))),
                                               pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(grams)))],
-                                             ["doc_id", "key", "node", "n", "main", "level", "lacks", "used", "grams"])
+                                             ["doc_id", "key", "node", "n", "main", "level", "lacks", "used", "sketched", "sketch", "grams"])
+
+    return texts.mapInArrow(read, "doc_id long, key long, node long, n long, main boolean, level int, lacks int, used int, sketched int, sketch array<long>, grams array<long>")
 
-    return texts.mapInArrow(read, "doc_id long, key long, node long, n long, main boolean, level int, lacks int, used int, grams array<long>")
+
+FACTS = ["node", "n", "level", "sketched", "sketch"]
 
 
 def _matrix(sets: DataFrame) -> DataFrame:
-    """Entries ``node``, ``n``, ``gram`` by which every row meets each of its partners."""
+    """Entries ``gram`` and FACTS by which every row meets each of its partners."""
     # Only two numbers of each entry are shuffled; what else a row needs joins it once its columns are chosen.
     rows = sets.where("node is not null").withColumn("row", F.xxhash64("node", "level"))
     entries = rows.groupBy("row").agg(F.first("grams").alias("grams")).select("row", F.explode("grams").alias("gram"))
     common = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     columns = entries.join(common, "gram").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("columns"))
-    facts = rows.groupBy("row").agg(*(F.first(c).alias(c) for c in ("node", "n", "lacks", "used")))
+    facts = rows.groupBy("row").agg(*(F.first(c).alias(c) for c in (*FACTS, "lacks", "used")))
     needed = F.col("lacks") + 1 - (F.col("used") - F.size("columns"))
-    return (columns.join(facts, "row").where(needed > 0).select("node", "n", F.explode(F.slice("columns", F.lit(1), needed)).alias("column"))
-            .select("node", "n", F.col("column.gram").alias("gram")))
+    return (columns.join(facts, "row").where(needed > 0).select(*FACTS, F.explode(F.slice("columns", F.lit(1), needed)).alias("column"))
+            .select(*FACTS, F.col("column.gram").alias("gram")))
 
 
 def _grams_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -174,9 +197,22 @@ def _similar_size(one: str, other: str):
     return (100 * F.least(one, other)) >= (PER_CENT * F.greatest(one, other))
 
 
+def _similar_sketch():
+    """Whether the sketches of a pair allow the wanted similarity.
+
+    Where they stand for whole sets the bound is exact. For a random part, Bernstein's inequality widens it
+    so that a link is lost with a chance under MISS.
+    """
+    apart = reduce(lambda x, y: x + y, (F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_LONGS)))
+    both, share, rare = F.col("sketched") + F.col("sketched_b"), 1 - PER_CENT / 100, -log(MISS)
+    union = both * 0.65 + 20  # no linked pair's parts have a larger union, but for that chance
+    widened = union * share + rare / 3 + F.sqrt(rare * rare / 9 + union * (2 * rare * share * (1 - share)))
+    return apart <= F.when(F.col("level") <= SKETCH_LEVELS, F.floor(both * (100 - PER_CENT) / (100 + PER_CENT) + 1e-6)).otherwise(widened)
+
+
 def _links(entries: DataFrame, packed: DataFrame) -> DataFrame:
     """Links that connect all rows that any links connect."""
-    links, components = [], None
+    links, components, before = [], None, 0
     for turn in range(STAR_ROUNDS + 1):
         if components is None:
             placed = entries.withColumn("root", F.col("node"))
@@ -188,16 +224,17 @@ def _links(entries: DataFrame, packed: DataFrame) -> DataFrame:
         left = open_columns.agg(F.sum(F.expr("(rows * rows - joined) / 2"))).first()[0] or 0
         if not left:
             break
-        placed = placed.join(open_columns.select("gram"), "gram").select("gram", "node", "n", "root")
-        everything = turn == STAR_ROUNDS or turn > 0 and left <= PAIRS_PER_ROW * entries.count()
+        placed = placed.join(open_columns.select("gram"), "gram").select("gram", "root", *FACTS)
+        everything = turn == STAR_ROUNDS or turn > 0 and (2 * left > before or left <= PAIRS_PER_ROW * entries.count())
+        before = left
         if everything:
-            other = placed.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "root")))
+            other = placed.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("root", *FACTS)))
             pairs = placed.join(other, "gram").where("root < root_b")
         else:
-            other = placed.groupBy("gram").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "root"), F.xxhash64(F.lit(turn), "node"), "node", "n", "root")).alias("one"))
-            other = other.select("gram", F.col("one.node").alias("node_b"), F.col("one.n").alias("n_b"), F.col("one.root").alias("root_b"))
+            other = placed.groupBy("gram").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "root"), F.xxhash64(F.lit(turn), "node"), "root", *FACTS)).alias("one"))
+            other = other.select("gram", *(F.col(f"one.{c}").alias(f"{c}_b") for c in ("root", *FACTS)))
             pairs = placed.join(other, "gram").where("root <> root_b")
-        pairs = pairs.where(_similar_size("n", "n_b")).select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+        pairs = pairs.where(_similar_size("n", "n_b")).where(_similar_sketch()).select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
         links.append(_multiplied(pairs, packed).checkpoint())
         components = linked_components(reduce(DataFrame.unionAll, links))
         if everything:
