@@ -54,7 +54,9 @@ def events_without_match(events: DataFrame, matches: DataFrame) -> DataFrame:
 
 def repeated_deliveries(events: DataFrame) -> DataFrame:
     """Event keys stored more than once: number of copies and of distinct contents."""
-    distinct_rows = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # Rows dealt out by key serve both aggregations with one shuffle.
+    dealt = events.select(*EVENT_COLUMNS).repartition("match_id", "event_id")
+    distinct_rows = dealt.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_key = distinct_rows.groupBy("match_id", "event_id").agg(
         F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("variants"))
     return per_key.where(F.col("copies") > 1)

@@ -27,15 +27,18 @@ def merge_player_metrics(all_events: DataFrame, new_events: DataFrame, players:
     """Replace the stored rows of every match in ``new_events``.
 
     ``all_events`` is the event log after the new batch was appended; only
-    the touched matches are read from it (a semi-join on their ids).
+    the touched matches are read from it (a semi-join on their ids). A touched
+    match that no longer yields rows keeps one marker row without a player,
+    which replaces its old rows and is skipped when the table is read.
     """
     touched = new_events.select("match_id").distinct()
     affected = all_events.join(touched, "match_id", "left_semi")
     mart = player_match_metrics(affected, players)
+    mart = mart.unionByName(touched.where("match_id is not null"), allowMissingColumns=True)
     with dynamic_partition_overwrite(all_events.sparkSession):
         mart.repartition("match_id").write.mode("overwrite").partitionBy("match_id").parquet(path)
 
 
 def read_player_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*PLAYER_MATCH_METRICS_COLUMNS).withColumn(
+    return spark.read.parquet(path).where("player_id is not null").select(*PLAYER_MATCH_METRICS_COLUMNS).withColumn(
         "match_id", F.col("match_id").cast("bigint")).select(*PLAYER_MATCH_METRICS_COLUMNS)

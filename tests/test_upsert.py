@@ -40,3 +40,15 @@ def test_merge_touches_only_new_matches(spark, sf0001):
     full = player_match_metrics(events, players)
     merged = read_player_metrics(spark, path)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
+def test_touched_match_without_rows_disappears(spark, sf0001):
+    events = read_events(spark, sf0001)
+    players = read_players(spark, sf0001)
+    path = f"{new_workspace(spark, 't_upsert')}/mart"
+    write_player_metrics(events, players, path)
+    match = read_player_metrics(spark, path).agg(F.max("match_id")).first()[0]
+    others = read_player_metrics(spark, path).where(F.col("match_id") != match).count()
+    merge_player_metrics(events, events.where(F.col("match_id") == match), players.limit(0), path)
+    merged = read_player_metrics(spark, path)
+    assert merged.where(F.col("match_id") == match).count() == 0 and merged.count() == others
