@@ -26,7 +26,7 @@ from pitchlake.llm.textbytes import text_steps
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a worker remembers at a time, and the longest piece that it does.
-MEMORY, MEMORABLE = 400_000, 40
+MEMORY, MEMORABLE = 100_000, 40
 
 
 def byte_letters() -> dict[str, int]:
@@ -154,6 +154,28 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     return _with_tokenizer(own, tokenizer_file, schema, encode)
 
 
+def round_trip_digests(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id``, number of tokens, and SHA-256 of the ids and of the text that they decode to.
+
+    Ids are digested as little-endian unsigned 32-bit integers, text as UTF-8. One pass does it all, so that
+    a worker holds one tokenizer and neither ids nor decoded texts travel.
+    """
+    own = documents.select("doc_id", "text")
+    schema = own.select("doc_id", *(F.lit(x).alias(c) for c, x in (("n_tokens", 0), ("ids_sha256", ""), ("decoded_sha256", "")))).withColumn(
+        "n_tokens", F.col("n_tokens").cast("long")).schema
+
+    def digest(bpe: ByteBpe, batch: pa.RecordBatch) -> list[pa.Array]:
+        sizes, of_ids, of_texts = [], [], []
+        for text in batch.column("text"):
+            ids = bpe.encode(text.as_py() or "")
+            sizes.append(len(ids))
+            of_ids.append(hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest())
+            of_texts.append(hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
+        return [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())]
+
+    return _with_tokenizer(own, tokenizer_file, schema, digest)
+
+
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``decoded`` (string) to rows with ``token_ids``; null ids give an empty text."""
     own = encoded.drop("decoded")

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from pitchlake.llm import byte_bpe, mixing, prefix_fingerprint, quality_cnn, quality_rules, repeated_spans, shingle_join, site_style_tree, toxicity_cnn, warc_derivatives
 from pitchlake.llm.textbytes import held_out, read_corpus
@@ -76,19 +73,10 @@ def run_page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("page_id", "url", F.col("article").alias("text"), F.length("article").cast("long").alias("n_chars"))
 
 
-@F.pandas_udf(StringType())
-def ids_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: hashlib.sha256(x.astype("<u4").tobytes()).hexdigest())
-
-
 def run_token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode every document with a byte-level BPE tokenizer and decode it again, with digests of both.
 
     Without ``tokenizer_file`` it is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = byte_bpe.encode_documents(read_corpus(spark, tables_dir).select("doc_id", "text"), tokenizer_file).drop("text")
-    decoded = byte_bpe.decode_documents(encoded, tokenizer_file)
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), ids_digest("token_ids").alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_bpe.round_trip_digests(read_corpus(spark, tables_dir), tokenizer_file)
