@@ -24,10 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.textbytes import mix, powers, prefix_hashes, span_hashes, text_buffer, text_steps
+from pitchlake.session import new_workspace
 
 WINDOW = 200                   # bytes of a string whose repeats go
-GRAM = 100                     # bytes of the grams whose least hash is a window's first digit
+GRAM = 50                     # bytes of the grams whose least hash is a window's first digit
 SORTED_ROWS = 20_000           # different runs with one first digit that one task sorts; beyond, Spark counts windows
+BROADCAST_RUNS = 1_000_000     # runs to sort, of about 50 bytes each, that are broadcast to the texts at most; beyond, texts are shuffled
 
 
 def text_key() -> Column:
@@ -119,7 +121,7 @@ def find_repeats(texts: DataFrame, window: int = WINDOW, gram: int = GRAM, sorte
 
     found = texts.mapInArrow(runs, "doc_id long, key long, first int, windows int, digit long, whole long, twice boolean")
     shared = found.groupBy("digit").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice").select("digit")
-    found = found.join(shared, "digit")
+    found = _stored(found.join(shared, "digit"))
     strings = found.groupBy("digit", "whole").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"),
                                                      F.min(F.struct("doc_id", "key", "first", "windows")).alias("one"))
     again = found.join(strings.where("n > 1").select("digit", "whole"), ["digit", "whole"]).select("doc_id", "key", "first", "windows")
@@ -129,6 +131,9 @@ def find_repeats(texts: DataFrame, window: int = WINDOW, gram: int = GRAM, sorte
     mixed = mixed.where("strings > 1 or within").drop("within")
     open_runs = strings.join(mixed, "digit").select("one.*", "digit", "strings")
     asked = open_runs.groupBy("doc_id", "key").agg(F.collect_list(F.struct("first", "windows", "digit", "strings")).alias("runs"))
+    asked = _stored(asked)
+    if (asked.agg(F.sum(F.size("runs"))).first()[0] or 0) <= BROADCAST_RUNS:
+        asked = F.broadcast(asked)
     distinct = texts.join(asked, [texts["doc_id"].eqNullSafe(asked["doc_id"]), texts["key"] == asked["key"]]).select(
         texts["doc_id"], texts["key"], "text", "runs")
 
@@ -169,6 +174,13 @@ def find_repeats(texts: DataFrame, window: int = WINDOW, gram: int = GRAM, sorte
     return again.unionByName(small.mapInArrow(sort_group, FOUND).where("windows > 0")).unionByName(hot.join(often, "hash").drop("hash"))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read again, so that what follows doesn't compute them anew."""
+    path = new_workspace(rows.sparkSession, "repeats")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 FOUND = "doc_id long, key long, first int, windows int"
 
 
