@@ -28,7 +28,7 @@ from pitchlake.session import new_workspace
 
 WINDOW = 200                   # bytes of a string whose repeats go
 GRAM = 50                     # bytes of the grams whose least hash is a window's first digit
-SORTED_ROWS = 20_000           # different runs with one first digit that one task sorts; beyond, Spark counts windows
+SORTED_ROWS = 8_000            # different runs with one first digit that one task sorts; beyond, Spark counts windows
 BROADCAST_RUNS = 1_000_000     # runs to sort, of about 50 bytes each, that are broadcast to the texts at most; beyond, texts are shuffled
 
 
@@ -192,7 +192,7 @@ def _placed(rows: pa.RecordBatch, at: np.ndarray, windows: np.ndarray, ends: np.
                                        pa.array(windows.astype(np.int32))], ["doc_id", "key", "first", "windows"])
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], column: str, least: int = 20_000) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str, least: int = 4_000) -> Iterator[pa.RecordBatch]:
     """Join and cut batches sorted by ``column`` so that each group's rows come in one batch."""
     held: list[pa.RecordBatch] = []
     for batch in batches:

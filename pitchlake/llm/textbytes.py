@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitchlake.session import ship_package
 
 #: Bytes of text that one vectorised step handles; a longer text is a step of its own.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
