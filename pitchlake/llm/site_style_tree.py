@@ -1,9 +1,10 @@
 """Main text of web pages by a style tree for each site.
 
 All pages of a host are merged by the paths of their elements. A node matters if its content differs from
-page to page and its surroundings are built in differing ways: both are entropies over the host's pages,
-which Spark sums up from one small row for each page and node. Nodes that matter little are the site's
-furniture and go, together with elements whose tag, role or class says that they aren't the article.
+page to page and its surroundings are built in differing ways: both are entropies over the host's different
+pages, which Spark sums up from one small row for each page and node. Texts that nodes of little importance
+repeat outside of articles are the site's furniture and go, together with elements whose tag, role or class
+says that they aren't the article.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pitchlake.session import checkpoint_root
 CONTENT_WEIGHT = 0.8           # of the content's entropy in a node's importance; the rest is its surroundings'
 LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 8                # pages of a host that a node needs before its importance counts
-BROADCAST_SITES = 50_000       # with more sites than this with furniture, their nodes aren't broadcast
+OFTEN = 0.01                   # of the pages with a node must have a text that goes, which bounds a site's list
+SAME_PAGE = 0.75               # of a page's text, longest blocks first, that its copies share
+BROADCAST_TEXTS = 1_000_000    # with more repeated texts and sites than this, they aren't broadcast
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*>|[^>]*\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
@@ -35,6 +38,7 @@ ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dial
 NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
 footer gdpr login menu modal nav navbar navigation newsletter notice notices paywall popup promo promotion recommended related share sharing
 sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets""".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ENDS_AT = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 
 
@@ -124,40 +128,73 @@ def node_id(*parts: str) -> int:
     return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def page_nodes(html: str) -> list[tuple[int, int, int]]:
-    """For each path with text: its id, and hashes of its content and of the blocks around it."""
+def page_nodes(html: str) -> tuple[int, list[tuple[int, int, int, list[int]]]]:
+    """What the page is known by, and for each path with text outside of articles: its id, hashes of its
+    content and of the blocks around it, and the ids of its texts.
+
+    A page is known by its longest blocks, so copies of a page that differ in a date or a teaser are the same.
+    """
     blocks = page_blocks(html)
+    left, longest = SAME_PAGE * sum(len(text) for _, text, _ in blocks), []
+    for text in sorted((text for _, text, _ in blocks), key=lambda x: (-len(x), x)):
+        if left <= 0:
+            break
+        longest.append(text)
+        left -= len(text)
     contents: dict[str, list[str]] = {}
-    for path, text, _ in blocks:
-        contents.setdefault(path, []).append(text)
+    for path, text, rank in blocks:
+        if rank < 2:
+            contents.setdefault(path, []).append(text)
     around = {parent: node_id(*(path for path, _ in groupby(p for p, _, _ in blocks if p.rpartition("/")[0] == parent)))
               for parent in {path.rpartition("/")[0] for path in contents}}
-    return [(node_id(path), node_id(*texts), around[path.rpartition("/")[0]]) for path, texts in contents.items()]
+    return node_id(*longest), [(node_id(path), node_id(*texts), around[path.rpartition("/")[0]], sorted({node_id(path, x) for x in texts}))
+                               for path, texts in contents.items()]
 
 
 def article_text(html: str, furniture: set[int]) -> str:
-    """The article's blocks, joined by newlines, without the site's unimportant nodes."""
+    """The article's blocks, joined by newlines, without the site's repeated texts (ids of path and text).
+
+    Texts inside an ``article`` all stay, and so does a repeated heading if text of the page's own follows it.
+    """
     blocks = page_blocks(html)
     if furniture:
-        blocks = [b for b in blocks if node_id(b[0]) not in furniture]
+        kept: list[tuple[str, str, int]] = []
+        follower = ""
+        for path, text, rank in reversed(blocks):
+            parent, _, tag = path.rpartition("/")
+            if rank == 2 or node_id(path, text) not in furniture or (
+                    tag in HEADINGS and follower.startswith(f"{parent}/") and follower.rpartition("/")[2] not in HEADINGS):
+                kept.append((path, text, rank))
+                follower = path
+            else:
+                follower = ""
+        blocks = kept[::-1]
     rank = max((r for _, _, r in blocks), default=0)
     return "\n".join(text for _, text, r in blocks if r == rank)
 
 
-def style_tree(pages: DataFrame) -> DataFrame:
-    """Importance of every node of every ``site``, from rows of ``site`` and ``html``.
+def site_nodes(pages: DataFrame) -> DataFrame:
+    """Nodes of every different page of each ``site``, from rows of ``site`` and ``html``; copies of a page count once."""
+    kind = pa.list_(pa.struct([("node", pa.int64()), ("content", pa.int64()), ("around", pa.int64()), ("texts", pa.list_(pa.int64()))]))
 
-    Returns ``site``, ``node``, ``n_pages`` and ``importance`` (0: the same on every page, 1: never the same).
-    """
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(site, *node) for site, html in zip(*(c.to_pylist() for c in batch.columns)) for node in page_nodes(html or "")]
-            kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds)],
-                                             ["site", "node", "content", "around"])
+            rows = [(site, *page_nodes(html or "")) for site, html in zip(*(c.to_pylist() for c in batch.columns))]
+            rows = [(site, page, [dict(zip(("node", "content", "around", "texts"), x)) for x in found]) for site, page, found in rows if found]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 3, (pa.string(), pa.int64(), kind))],
+                                             ["site", "page", "nodes"])
 
-    found = pages.select("site", "html").mapInArrow(nodes, "site string, node long, content long, around long")
-    counted = found.groupBy("site", "node", "content", "around").agg(F.count(F.lit(1)).alias("n"))
+    found = pages.select("site", "html").mapInArrow(
+        nodes, "site string, page long, nodes array<struct<node: long, content: long, around: long, texts: array<long>>>")
+    return found.groupBy("site", "page").agg(F.min("nodes").alias("nodes")).select("site", F.inline("nodes"))
+
+
+def style_tree(nodes: DataFrame) -> DataFrame:
+    """Importance of every node of every ``site``, from rows of ``site_nodes``.
+
+    Returns ``site``, ``node``, ``n_pages`` and ``importance`` (0: the same on every page, 1: never the same).
+    """
+    counted = nodes.groupBy("site", "node", "content", "around").agg(F.count(F.lit(1)).alias("n"))
 
     def entropy(value: str) -> DataFrame:
         """Of a value's distribution over the pages that have the node, as a share of the largest possible."""
@@ -172,6 +209,14 @@ def style_tree(pages: DataFrame) -> DataFrame:
     return both.select("site", "node", "n_pages", importance.alias("importance"))
 
 
+def repeated_texts(nodes: DataFrame) -> DataFrame:
+    """``site`` and ``text`` (id of path and text) of what unimportant nodes repeat on different pages."""
+    low = style_tree(nodes).where((F.col("n_pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+    texts = nodes.select("site", "node", F.explode("texts").alias("text")).groupBy("site", "node", "text").agg(F.count(F.lit(1)).alias("n"))
+    often = (F.col("n") > 1) & (F.col("n") >= OFTEN * F.col("n_pages"))
+    return texts.where("n > 1").join(low, ["site", "node"]).where(often).select("site", "text")
+
+
 def extract_articles(pages: DataFrame) -> DataFrame:
     """Add ``article`` to pages with ``url`` and ``html``: the main text, one line for each block.
 
@@ -182,9 +227,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     own = pages.drop("article")
     sited = own.select(F.struct(*own.columns).alias("page"), site.alias("site"), "html")
     checkpoint_root(pages.sparkSession)
-    low = (style_tree(sited).where((F.col("n_pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
-           .groupBy(F.col("site").alias("low_site")).agg(F.collect_list("node").alias("furniture")).checkpoint())
-    few = low.limit(BROADCAST_SITES + 1).count() <= BROADCAST_SITES
+    low = (repeated_texts(site_nodes(sited).checkpoint()).groupBy(F.col("site").alias("low_site"))
+           .agg(F.collect_list("text").alias("furniture")).checkpoint())
+    few = (low.agg(F.sum(F.size("furniture") + 1)).first()[0] or 0) <= BROADCAST_TEXTS
     joined = sited.join(F.broadcast(low) if few else low, F.col("site") == F.col("low_site"), "left").select("page", "html", "furniture")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
