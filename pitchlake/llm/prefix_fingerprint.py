@@ -1,10 +1,9 @@
 """Document fingerprints from polynomial hashes of prefixes.
 
-Prefix hashes modulo two primes give the hash of any span in a step. A text is cut where the hash of the
-characters just before a place ends in enough zero bits, so equal passages are cut alike wherever they
-stand. The fingerprint lists its spans' lengths, cuts and hashes: these are a thinned prefix array, which
-still answers equality of any run of spans. Two fingerprints are compared by finding a span of one in the
-other and extending the match as far as it goes by binary search.
+Prefix hashes modulo two primes give the hash of any span in a step. A fingerprint holds the hashes of short
+spans of one length, chosen by their content alone: those with the lowest mixed hashes of all places. Equal
+passages thus give equal spans wherever they stand, and an edit costs only the spans over it, however long
+the text is. Prefix arrays also tell by binary search how far two texts agree from given places on.
 """
 
 from __future__ import annotations
@@ -20,10 +19,8 @@ from pyspark.sql import functions as F
 
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASE = 911_382_323
-BEFORE = 4                     # characters before a place that decide whether it is cut
-SPANS = 32                     # spans of a text, about
-LEAST_BITS = 2                 # zero bits that a cut needs at least: spans of four characters, about
-LONGEST = 4                    # times the usual span, after which a text is cut in any case
+SPAN = 16                      # characters of a span
+SPANS = 128                    # different spans that a fingerprint holds at most; a likeness is off by about 0.04
 BUCKET_ROWS = 2_000            # neighbouring documents in a bucket, about
 MOST_BUCKETS = 10_000
 
@@ -66,81 +63,42 @@ def common_extension(a: np.ndarray, b: np.ndarray, i: int, j: int, prime: int =
     return low
 
 
-def needed_bits(size: int) -> int:
-    return max(LEAST_BITS, (max(size, 1) // SPANS).bit_length())
-
-
 def fingerprint(text: str) -> str:
-    """Spans of a text as ``length.bits.hash`` in hex, joined by commas; empty for an empty text."""
+    """Hashes of the chosen spans of a text in hex, ascending and joined by commas; empty for an empty text."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     if not len(codes):
         return ""
     one, two = (prefix_array(codes, p) for p in PRIMES)
-    places = np.arange(BEFORE, len(codes))
-    seen = span_hash(one, places - BEFORE, places, PRIMES[0]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-    cut = seen & np.uint64((1 << needed_bits(len(codes))) - 1) == 0
-    last = np.append(places[cut], len(codes))
-    bits = [(int(x) & -int(x)).bit_length() - 1 if x else 31 for x in seen[cut]] + [31]
-    longest = LONGEST << needed_bits(len(codes))
-    if (gaps := np.diff(last, prepend=0)).max() > longest:  # text that repeats itself may have no cut for long
-        more = [np.arange(end - gap + longest, end, longest) for end, gap in zip(last, gaps) if gap > longest]
-        last = np.concatenate([last, *more])
-        bits = np.array(bits + [needed_bits(len(codes))] * (len(last) - len(bits)))[np.argsort(last)].tolist()
-        last.sort()
-    first = np.concatenate([[0], last[:-1]])
-    hashes = zip(span_hash(one, first, last, PRIMES[0]).tolist(), span_hash(two, first, last, PRIMES[1]).tolist())
-    return ",".join(f"{n:x}.{b:x}.{h << 31 | g:x}" for n, b, (h, g) in zip((last - first).tolist(), bits, hashes))
-
-
-def thinned(spans: list[tuple[int, int, int]], bits: int) -> tuple[np.ndarray, list[int], list[int]]:
-    """Ends of the spans between cuts of ``bits`` zero bits, their hashes, and the prefix array at the ends."""
-    ends, hashes, prefix = [0], [], [0]
-    size, one, two, place, total = 0, 0, 0, 0, 0
-    for n, b, h in spans:
-        one = (one + (h >> 31) * pow(BASE, size, PRIMES[0])) % PRIMES[0]
-        two = (two + (h & PRIMES[0]) * pow(BASE, size, PRIMES[1])) % PRIMES[1]
-        size += n
-        if b >= bits:
-            total = (total + one * pow(BASE, place, PRIMES[0])) % PRIMES[0]
-            place += size
-            ends.append(place)
-            hashes.append(one << 31 | two)
-            prefix.append(total)
-            size = one = two = 0
-    return ends, hashes, prefix
+    size = min(SPAN, len(codes))
+    first = np.arange(len(codes) - size + 1)
+    order = span_hash(one, first, first + size, PRIMES[0]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    # Few places are low enough to be chosen, so only those are sorted, unless a text repeats itself too much
+    low = np.flatnonzero(order <= np.uint64((4 * SPANS << 32) // len(order))) if len(order) > 8 * SPANS else first
+    found, places = np.unique(order[low], return_index=True)
+    if len(found) < SPANS and len(low) < len(order):
+        low = first
+        found, places = np.unique(order, return_index=True)
+    chosen = low[places[:SPANS]]
+    other = span_hash(two, chosen, chosen + size, PRIMES[1])
+    return ",".join(f"{h << 31 | g:x}" for h, g in zip(found[:SPANS].tolist(), other.tolist()))
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of two texts, 0 to 1, that lies in matching runs of spans, from their fingerprints alone."""
+    """Share of the different spans of two texts, 0 to 1, that both have, from their fingerprints alone.
+
+    The lowest hashes of both fingerprints together are a random part of all spans of both texts.
+    """
     if a == b:
         return 1.0
     if not a or not b:
         return 0.0
-    read = [[tuple(int(x, 16) for x in span.split(".")) for span in f.split(",")] for f in (a, b)]
-    bits = max(needed_bits(sum(n for n, _, _ in spans)) for spans in read)
-    (ends_a, own, prefix_a), (ends_b, other, prefix_b) = (thinned(spans, bits) for spans in read)
-    if set(own).isdisjoint(other):
-        return 0.0
-    places: dict[int, list[int]] = {}
-    for k, h in enumerate(other):
-        places.setdefault(h, []).append(k)
-    p, matched, i, used = PRIMES[0], 0, 0, np.zeros(len(other), bool)
-    while i < len(own):
-        free = next((j for j in places.get(own[i], ()) if not used[j]), None)
-        if free is None:
-            i += 1
-            continue
-        low, high = 1, min(len(own) - i, len(other) - free)
-        while low < high:
-            half = (low + high + 1) // 2
-            same = (ends_a[i + half] - ends_a[i] == ends_b[free + half] - ends_b[free] and not used[free:free + half].any()
-                    and (prefix_a[i + half] - prefix_a[i]) * pow(BASE, ends_b[free], p) % p
-                    == (prefix_b[free + half] - prefix_b[free]) * pow(BASE, ends_a[i], p) % p)
-            low, high = (half, high) if same else (low, half - 1)
-        matched += ends_a[i + low] - ends_a[i]
-        used[free:free + low] = True
-        i += low
-    return 2 * matched / (ends_a[-1] + ends_b[-1])
+    own, other = ({int(x, 16) for x in f.split(",")} for f in (a, b))
+    both = own & other
+    lowest = sorted(own | other)
+    if max(len(own), len(other)) == SPANS:  # else both hold all their spans
+        lowest = lowest[:SPANS]
+    shared = sum(h in both for h in lowest)
+    return 2 * shared / (len(lowest) + shared)
 
 
 def with_next_document(documents: DataFrame) -> DataFrame:
