@@ -30,6 +30,7 @@ BROADCAST_TEXTS = 1_000_000    # with more repeated texts and sites than this, t
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*>|[^>]*\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
@@ -76,11 +77,13 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
 
     while place < size:
         found = TAG.search(html, place)
+        before = html[place:found.start() if found else size]
+        if opened[-1][0] == "head" and before.strip():  # text ends a head, and so does any element of a body
+            opened.pop()
+        if before:
+            text.append(before)
         if found is None:
-            text.append(html[place:])
             break
-        if found.start() > place:
-            text.append(html[place:found.start()])
         place = found.end()
         closes, tag, rest = found.groups()
         if tag is None:
@@ -88,6 +91,8 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
         tag = tag.lower()
         if tag not in INLINE:
             end_block()
+        if opened[-1][0] == "head" and not closes and tag not in IN_HEAD:
+            opened.pop()
         if closes:
             for k in range(len(opened) - 1, 0, -1):
                 if opened[k][0] == tag:
