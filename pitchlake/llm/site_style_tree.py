@@ -10,6 +10,7 @@ says that they aren't the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -34,15 +35,29 @@ IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "t
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
-FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "fieldset"}
+FURNITURE = {"nav", "footer", "aside", "button", "select", "menu", "dialog", "head", "fieldset"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "alert", "menu", "menubar"}
 NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
 footer gdpr login menu modal nav navbar navigation newsletter notice notices paywall popup promo promotion recommended related share sharing
 sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets""".split())
+# Words that names of furniture are made of besides; any other word, as in "related-work", says that it's something else
+PARTS = set("""area article articles bar block bottom box btn button buttons card center col column container content desktop div dropdown entry
+footer form global gpt group head header icon icons inner items left link links list main mobile outer page panel post posts primary region
+right row secondary section site slot sticky stories the title top unit user users wrap wrapper""".split())
+LEAST_STORY = 0.25             # of the story's length has an article beside it that isn't a teaser
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ENDS_AT = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 
 
+def names_furniture(value: str) -> bool:
+    """Whether a name in a class or id is one of furniture as a whole, like ``share-buttons``."""
+    for name in value.split():
+        words = [w for w in re.split(r"[^a-z]+", name) if len(w) > 2 or w in NAMES]
+        if not NAMES.isdisjoint(words) and all(w in NAMES or w in PARTS for w in words):
+            return True
+    return False
+
+
 def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element says by its tag, role, class or style that it isn't part of the article."""
     if tag in FURNITURE or tag == "header" and not in_article:
@@ -52,27 +67,33 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         if (name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ROLES
                 or name == "style" and re.search(r"display\s*:\s*none", value)):
             return True
-        if name in ("class", "id") and tag not in ("body", "html", "article", "main") and not NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
+        # The id of a heading is made of its text
+        if (name == "class" or name == "id" and tag not in HEADINGS) and tag not in ("body", "html", "article", "main") and names_furniture(value):
             return True
     return False
 
 
-def page_blocks(html: str) -> list[tuple[str, str, int]]:
-    """Blocks of text that may belong to the article, in page order: path of elements, text, and rank.
+def page_blocks(html: str) -> list[tuple[str, str, int, int]]:
+    """Blocks of text that may belong to the article, in page order: path of elements, text, rank, and container.
 
-    Rank 2 lies in an ``article``, 1 in a ``main``, 0 elsewhere. Character references are decoded and white
+    Rank 2 lies in an ``article``, 1 in a ``main``, 0 elsewhere; the container is the number of the innermost
+    of these elements. Forms go, but of one that encloses the main text only its controls do. Character references are decoded and white
     space becomes single spaces. Broken markup is read as browsers do, roughly.
     """
-    blocks: list[tuple[str, str, int]] = []
-    # Open elements: tag, path of block elements, rank, whether furniture
-    opened: list[tuple[str, str, int, bool]] = [("", "", 0, False)]
+    blocks: list[tuple[str, str, int, int]] = []
+    # Open elements: tag, path of block elements, rank, whether furniture, container, form
+    opened: list[tuple[str, str, int, bool, int, int]] = [("", "", 0, False, 0, 0)]
+    containers = forms = 0
+    in_form: list[int] = []        # form of each block
+    enclosing: set[int] = set()    # forms with an article or main in them
     text: list[str] = []
     place, size = 0, len(html)
 
     def end_block() -> None:
         if text:
             if not opened[-1][3] and (words := " ".join(unescape("".join(text)).split())):
-                blocks.append((opened[-1][1], words, opened[-1][2]))
+                blocks.append((opened[-1][1], words, opened[-1][2], opened[-1][4]))
+                in_form.append(opened[-1][5])
             text.clear()
 
     while place < size:
@@ -96,6 +117,8 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
         if closes:
             for k in range(len(opened) - 1, 0, -1):
                 if opened[k][0] == tag:
+                    if opened[-1][3] != opened[k - 1][3]:
+                        end_block()
                     del opened[k:]
                     break
             continue
@@ -116,19 +139,53 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
                 if opened[k][0] == ends:
                     del opened[k:]
                     break
-        _, path, rank, apart = opened[-1]
+        _, path, rank, apart, container, form = opened[-1]
         if tag in INLINE:
-            apart_now = apart or (len(rest) > 1 and is_furniture(tag, rest, rank == 2))
+            apart_now = apart or form > 0 and tag == "label" or (len(rest) > 1 and is_furniture(tag, rest, rank == 2))
             if apart_now != apart:
                 end_block()
-            opened.append((tag, path, rank, apart_now))
+            opened.append((tag, path, rank, apart_now, container, form))
         else:
             apart = apart or is_furniture(tag, rest, rank == 2)
-            opened.append((tag, f"{path}/{tag}", max(rank, {"article": 2, "main": 1}.get(tag, 0)), apart))
+            if tag == "form" and not form:
+                forms += 1
+                form = forms
+            elif tag in ("article", "main"):
+                containers += 1
+                container = containers
+                enclosing.add(form)
+            opened.append((tag, f"{path}/{tag}", max(rank, {"article": 2, "main": 1}.get(tag, 0)), apart, container, form))
     end_block()
+    if any(in_form):
+        sizes: Counter[int] = Counter()
+        for form, block in zip(in_form, blocks):
+            sizes[form] += len(block[1])
+        whole = {form for form, size in sizes.items() if not form or form in enclosing or 2 * size > sizes.total()}
+        blocks = [block for form, block in zip(in_form, blocks) if form in whole]
     return blocks
 
 
+def story_blocks(blocks: list[tuple[str, str, int, int]]) -> list[str]:
+    """Texts of the container that holds the story.
+
+    That is all articles, or else ``main``, or else the page. If text around them is longer than each of them,
+    the story is there, and of several articles the short ones are teasers.
+    """
+    sizes: Counter[int] = Counter()
+    ranks: dict[int, int] = {}
+    for _, text, rank, container in blocks:
+        sizes[container] += len(text)
+        ranks[container] = rank
+    best = max(ranks.values(), default=0)
+    inner = [c for c in ranks if ranks[c] == best]
+    story = max(ranks, key=lambda c: (sizes[c], ranks[c]), default=0)
+    if not ranks or ranks[story] == best:
+        return [text for _, text, rank, _ in blocks if rank == best]
+    chosen = {c for c in ranks if ranks[c] == ranks[story] or ranks[c] > ranks[story]
+              and (len(inner) == 1 or ranks[c] < best or sizes[c] >= LEAST_STORY * sizes[story])}
+    return [text for _, text, _, container in blocks if container in chosen]
+
+
 def node_id(*parts: str) -> int:
     return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
@@ -140,17 +197,17 @@ def page_nodes(html: str) -> tuple[int, list[tuple[int, int, int, list[int]]]]:
     A page is known by its longest blocks, so copies of a page that differ in a date or a teaser are the same.
     """
     blocks = page_blocks(html)
-    left, longest = SAME_PAGE * sum(len(text) for _, text, _ in blocks), []
-    for text in sorted((text for _, text, _ in blocks), key=lambda x: (-len(x), x)):
+    left, longest = SAME_PAGE * sum(len(text) for _, text, _, _ in blocks), []
+    for text in sorted((text for _, text, _, _ in blocks), key=lambda x: (-len(x), x)):
         if left <= 0:
             break
         longest.append(text)
         left -= len(text)
     contents: dict[str, list[str]] = {}
-    for path, text, rank in blocks:
+    for path, text, rank, _ in blocks:
         if rank < 2:
             contents.setdefault(path, []).append(text)
-    around = {parent: node_id(*(path for path, _ in groupby(p for p, _, _ in blocks if p.rpartition("/")[0] == parent)))
+    around = {parent: node_id(*(path for path, _ in groupby(p for p, _, _, _ in blocks if p.rpartition("/")[0] == parent)))
               for parent in {path.rpartition("/")[0] for path in contents}}
     return node_id(*longest), [(node_id(path), node_id(*texts), around[path.rpartition("/")[0]], sorted({node_id(path, x) for x in texts}))
                                for path, texts in contents.items()]
@@ -163,19 +220,18 @@ def article_text(html: str, furniture: set[int]) -> str:
     """
     blocks = page_blocks(html)
     if furniture:
-        kept: list[tuple[str, str, int]] = []
+        kept: list[tuple[str, str, int, int]] = []
         follower = ""
-        for path, text, rank in reversed(blocks):
+        for path, text, rank, container in reversed(blocks):
             parent, _, tag = path.rpartition("/")
             if rank == 2 or node_id(path, text) not in furniture or (
                     tag in HEADINGS and follower.startswith(f"{parent}/") and follower.rpartition("/")[2] not in HEADINGS):
-                kept.append((path, text, rank))
+                kept.append((path, text, rank, container))
                 follower = path
             else:
                 follower = ""
         blocks = kept[::-1]
-    rank = max((r for _, _, r in blocks), default=0)
-    return "\n".join(text for _, text, r in blocks if r == rank)
+    return "\n".join(story_blocks(blocks))
 
 
 def site_nodes(pages: DataFrame) -> DataFrame:
