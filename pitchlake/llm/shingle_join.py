@@ -242,13 +242,8 @@ def _links(entries: DataFrame, packed: DataFrame) -> DataFrame:
     return components
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``key`` (tells repeated ids apart), ``n_shingles`` and ``component_id`` of every document.
-
-    Documents link when their sets of 5-word shingles have a Jaccard similarity of 0.8 or more; the
-    component is the least ``doc_id`` that links lead to. A document without words, or a null text, has
-    no shingles and is its own component. Repeated rows are copies of each other.
-    """
+def _placed(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``key`` (tells repeated ids apart), ``n`` shingles and component ``root`` (null without words)."""
     spark: SparkSession = documents.sparkSession
     checkpoint_root(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("key"), "text")
@@ -259,22 +254,32 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     wanted = entries.select("node").distinct().join(of_node, "node").select("node", F.col("one.doc_id").alias("of_doc"), "one.key").checkpoint()
     components = _links(entries, _grams_of(texts, wanted).checkpoint())
     if components is None:
-        placed = rows.withColumn("root", F.col("node"))
-    else:
-        placed = rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        return rows.withColumn("root", F.col("node"))
+    return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``key`` (tells repeated ids apart), ``n_shingles`` and ``component_id`` of every document.
+
+    Documents link when their sets of 5-word shingles have a Jaccard similarity of 0.8 or more; the
+    component is the least ``doc_id`` that links lead to. A document without words, or a null text, has
+    no shingles and is its own component. Repeated rows are copies of each other.
+    """
+    placed = _placed(documents)
     least = placed.where("root is not null").groupBy(F.col("root").alias("its_root")).agg(F.min("doc_id").alias("least"))
     return placed.join(least, F.col("root") == F.col("its_root"), "left").select(
         "doc_id", "key", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one of each component: the one with the least ``doc_id``.
+    """``documents`` with one of each component: the one with the least ``doc_id``, null last.
 
-    Documents without words or without a ``doc_id`` stay. Of repeated rows one stays.
+    Documents without words stay. Of repeated rows one stays. Texts that only share a ``doc_id`` all stay.
     """
-    found = near_duplicates(documents).where("doc_id is null or doc_id = component_id")
-    kept = found.groupBy(F.col("doc_id").alias("kept_id"), F.when(F.col("doc_id").isNull(), F.col("key"))).agg(
-        F.min("key").alias("kept_key"), F.count(F.lit(1)).alias("copies")).select("kept_id", "kept_key", "copies").checkpoint()
+    found = _placed(documents).groupBy("root", "doc_id", "key").agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "copies")).alias("one")
+    kept = found.where("root is not null").groupBy("root").agg(first).select("one.doc_id", "one.key", "one.copies").unionAll(
+        found.where("root is null").select("doc_id", "key", "copies")).toDF("kept_id", "kept_key", "copies").checkpoint()
     repeats = not kept.where("copies > 1").isEmpty()
     own = documents.withColumn("__key", F.xxhash64("doc_id", "text"))
     kept = broadcast_if_small(kept, BROADCAST_ROWS)

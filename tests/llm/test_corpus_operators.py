@@ -72,6 +72,15 @@ def test_near_duplicates_equal_brute_force(spark, corpus):
     assert set(kept) == {i for i, _, c in components(corpus) if i is None or i == c} and max(kept.values()) == 1
 
 
+def test_one_row_of_each_component_stays_whatever_its_id(spark):
+    river, bridge, tower = (" ".join(f"{w}{k}" for k in range(40)) for w in ("river", "bridge", "tower"))
+    rows = [(1, river), (1, bridge), (None, tower), (None, f"{tower} more"), (None, tower), (2, bridge + " more"), (3, ""), (3, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter((r.doc_id, r.text) for r in shingle_join.without_near_duplicates(documents).collect())
+    towers = [k for k in kept if k[0] is None]
+    assert len(towers) == 1 and kept == Counter([(1, river), (1, bridge), (3, ""), (3, None), *towers])
+
+
 def test_mix_meets_every_budget_to_the_word(spark, corpus):
     documents = spark.createDataFrame(corpus, COLUMNS)
     rows = mixing.mix_sizes(mixing.with_sizes(documents)).collect()
