@@ -1,9 +1,9 @@
 """WARC derivatives: metadata and plain-text conversion records from stored responses.
 
 A web archive keeps each response as a record with headers and the HTTP message. For every response this
-builds a ``metadata`` record (title, language, links) and a ``conversion`` record (its plain text). Both name
-the response in ``WARC-Refers-To``, keep its target URI and date, and carry SHA-1 digests of their own
-blocks. Rows hold whole records, so Spark derives, filters and writes them without order or shuffle.
+builds a ``metadata`` record (title, language, links, and the response's HTTP and WARC headers) and a
+``conversion`` record (its plain text). Both name the response in ``WARC-Refers-To``, keep its target URI, date
+and payload digest, and carry SHA-1 digests of their own blocks. Rows hold whole records, so Spark derives, filters and writes them without order or shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 VERSION = "WARC/1.1"
 DATE = "1970-01-01T00:00:00Z"  # of pages that come without the time of their capture
@@ -77,14 +76,24 @@ def plain_text(html: str) -> str:
     return "\n".join(line for x in text.split("\n") if (line := one_line(x)))
 
 
-def derived(own_id: str, uri: str, date: str, payload_digest: str, block: bytes) -> list[tuple]:
-    """The metadata and the conversion record of a response."""
+def header_lines(head: str) -> list[str]:
+    """Lines of a header part, each with its continuation lines."""
+    return [line for x in re.sub(r"\r?\n[ \t]+", " ", head).split("\n") if (line := x.strip())]
+
+
+def derived(own_id: str, uri: str, date: str, headers: str, block: bytes) -> list[tuple]:
+    """The metadata and the conversion record of a response with these WARC headers."""
+    own = header_lines(headers)[1:]
+    http = header_lines(block.partition(b"\r\n\r\n")[0].decode("latin-1")) if block.startswith(b"HTTP/") else []
+    payload_digest = next((x.partition(":")[2].strip() for x in own if x.lower().startswith("warc-payload-digest:")), "")
     html = html_of(block)
     links = ["".join(x) for x in LINK.findall(html)]
     facts = [("title", (TITLE.search(html) or [""] * 2)[1]), ("language", (LANGUAGE.search(html) or [""] * 2)[1]),
              ("source-digest", payload_digest), *(("outlink", x) for x in links)]
-    fields = "".join(f"{k}: {v}\r\n" for k, x in facts if (v := one_line(unescape(x))))
-    source = {"WARC-Refers-To": own_id, "WARC-Refers-To-Target-URI": one_line(uri), "WARC-Refers-To-Date": date}
+    stored = [*(("http-status", x) for x in http[:1]), *(("http-header", x) for x in http[1:]), *(("warc-header", x) for x in own)]
+    fields = "".join(f"{k}: {v}\r\n" for k, v in [*((k, one_line(unescape(x))) for k, x in facts), *stored] if v)
+    source = {"WARC-Refers-To": own_id, "WARC-Refers-To-Target-URI": one_line(uri), "WARC-Refers-To-Date": date,
+              "WARC-Refers-To-Payload-Digest": payload_digest}
     return [record("metadata", uri, date, fields.encode(), record_id("metadata", own_id), source | {"Content-Type": "application/warc-fields"}),
             record("conversion", uri, date, plain_text(html).encode(), record_id("conversion", own_id),
                    source | {"Content-Type": "text/plain; charset=utf-8"})]
@@ -107,14 +116,12 @@ def page_responses(pages: DataFrame) -> DataFrame:
 
 def derive_records(responses: DataFrame) -> DataFrame:
     """Metadata and conversion records of all responses among rows of RECORD; other types are passed over."""
-    payload = F.regexp_extract("headers", r"(?m)^WARC-Payload-Digest: (\S+)", 1)
-
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            yield _records([x for own_id, uri, date, found, block in zip(*(c.to_pylist() for c in rows.columns))
-                            for x in derived(own_id or "", uri or "", date or DATE, found or "", block or b"")])
+            yield _records([x for own_id, uri, date, headers, block in zip(*(c.to_pylist() for c in rows.columns))
+                            for x in derived(own_id or "", uri or "", date or DATE, headers or "", block or b"")])
 
-    chosen = responses.where("type = 'response'").select("record_id", "target_uri", "date", payload.alias("payload"), "block")
+    chosen = responses.where("type = 'response'").select("record_id", "target_uri", "date", "headers", "block")
     return chosen.mapInArrow(build, RECORD)
 
 
