@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.textbytes import held_out, text_buffer, text_steps
 
-#: Labelled documents, and characters of each, that training reads at most. Scoring has no such bound.
+#: Labelled documents, characters of all of them, and characters of one that training reads at most. Documents
+#: beyond that are left out whole. Scoring has no such bound.
 TRAIN_DOCUMENTS = 4000
-TRAIN_CHARS = 20_000
+TRAIN_CHARS = 80_000_000
+TRAIN_LONGEST = 1_000_000
 KEEP_FROM = 0.3
 
 CHUNK, HOP = 256, 192          # bytes of a chunk; bytes from one chunk's start to the next
@@ -144,15 +146,24 @@ def _slopes(net: QualityNetwork, texts: list[bytes], labels: np.ndarray, weight:
 def training_sample(documents: DataFrame, labels: DataFrame, label: str, most: int, most_chars: int) -> list[Row]:
     """At most ``most`` labelled documents outside the held-out fifth, half with each label if there are enough.
 
-    The same on every run. Rows have ``text``, ``lang`` and ``label``. A repeated document counts once;
-    documents without text or label are left out.
+    The same on every run. Rows have the whole ``text``, ``lang`` and ``label``. A repeated document counts once;
+    documents without text or label are left out, and so are those over TRAIN_LONGEST or beyond ``most_chars`` in all.
     """
     marked = (labels.where(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max(label).alias("label")))
     marked = reduce(DataFrame.unionAll, (marked.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id")
                                          .limit(most // 2) for k in (0, 1)))
-    first = F.min(F.struct(F.substring("text", 1, most_chars).alias("text"), "lang")).alias("first")
-    return (documents.where("text is not null").join(F.broadcast(marked), "doc_id").groupBy("doc_id", "label").agg(first)
+    own = documents.where("text is not null")
+    sizes = (own.select("doc_id", F.length("text").alias("size")).join(F.broadcast(marked), "doc_id").groupBy("doc_id", "label")
+             .agg(F.max("size").alias("size")).orderBy(F.xxhash64("doc_id"), "doc_id").collect())
+    chosen, total = [], 0
+    for row in sizes:
+        if row["size"] <= TRAIN_LONGEST and total + row["size"] <= most_chars:
+            chosen.append((row.doc_id, row.label))
+            total += row["size"]
+    marked = documents.sparkSession.createDataFrame(chosen, marked.schema)
+    first = F.min(F.struct("text", "lang")).alias("first")
+    return (own.join(F.broadcast(marked), "doc_id").groupBy("doc_id", "label").agg(first)
             .orderBy("doc_id").select("first.*", "label").collect())
 
 
