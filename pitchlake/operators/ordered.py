@@ -1,38 +1,30 @@
 """Running computations along an order, without one task per group.
 
-A window partitioned by a group key sends a whole group to one task; a
-single hot match would then be processed by one core. Here the rows are
-range-partitioned on the full sort key instead, so a hot group is split into
-contiguous segments of similar size. Each segment is scanned locally with
-window functions; a fix-up table, at most two rows per segment, then carries
-the previous value and the running aggregate across segment boundaries and
-is broadcast back (its size is bounded by the number of segments, not by the
-data).
-
-The rows and the fix-up table must see the same segments. Both read one
-range exchange: Spark reuses identical exchanges within a plan when
-``spark.sql.exchange.reuse`` is on (the default), and a recomputed task
-reads the same shuffle dependency, hence the same range bounds. With reuse
-turned off the segmented rows are persisted instead, so that both sides
-read one computation.
+A window partitioned by a group key alone sends a whole group to one task; a
+single hot match would then be processed by one core. Here rows are dealt out
+by hash on (group, bucket), where a bucket is a stretch of the order, and
+scanned within their bucket. One summary row per bucket then carries the
+previous value and the running aggregate from bucket to bucket, and joins the
+rows where they already lie.
+
+Which rows form a bucket depends on their values alone, so the result is the
+same however the plan is executed. Where the order uses all columns, the rows
+and their summaries read one shuffle of the input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SEG = "_scan_seg"
 _RN = "_scan_rn"
-_PREV = "_scan_prev_local"
-_INC = "_scan_inc_local"
-_RUN = "_scan_run_local"
-_FIRST = "_scan_group_first"
-_PREV_LAST = "_scan_prev_last"
-_OFFSET = "_scan_offset"
+_PREV = "_scan_prev"
+_INC = "_scan_inc"
+_RUN = "_scan_run"
+_BASE = "_scan_base"
 
 
 def _agg(how: str, col: Column) -> Column:
@@ -41,62 +33,36 @@ def _agg(how: str, col: Column) -> Column:
 
 def _combine(how: str, *cols: Column) -> Column:
     if how == "sum":
-        total = F.lit(0)
-        for c in cols:
-            total = total + F.coalesce(c, F.lit(0))
-        return total
+        return reduce(lambda a, b: a + b, (F.coalesce(c, F.lit(0)) for c in cols))
     return F.greatest(*cols)
 
 
-def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, value: str,
-                 increment: Callable[[Column, Column], Column], how: str, out: str,
-                 segments: int | None = None) -> DataFrame:
+def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, buckets: Sequence[Column], value: str,
+                 increment: Callable[[Column, Column], Column], how: str, out: str) -> DataFrame:
     """Add ``out``: the running ``how`` ("sum" or "max") of ``increment`` per key.
 
     ``increment(current, previous)`` sees the row's ``value`` and the value of
     the previous row of the same key in ``order`` (NULL on the key's first
     row). ``order`` must be total within a key for a deterministic result.
+    ``buckets`` are never null and, compared from first to last, never fall along ``order``.
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
-    keys = list(keys)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = segments or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    original = df.columns
-
-    ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
-              .withColumn(_SEG, F.spark_partition_id()))
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
-    w = Window.partitionBy(_SEG, *keys).orderBy(*order_cols)
-    v = F.col(value)
-    local = (ranged
+    keys, places = list(keys), [f"_scan_bucket_{k}" for k in range(len(buckets))]
+    w = Window.partitionBy(*keys, *places).orderBy(*order)
+    local = (df.select("*", *[b.alias(p) for b, p in zip(buckets, places)])
              .withColumn(_RN, F.row_number().over(w))
              .withColumn(_PREV, F.lag(value).over(w))
-             .withColumn(_INC, F.when(F.col(_RN) > 1, increment(v, F.col(_PREV))))
-             .withColumn(_RUN, _agg(how, F.col(_INC)).over(
-                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .withColumn(_FIRST, F.first(value).over(w)))
-
-    summary = local.groupBy(_SEG, *keys).agg(
-        F.min_by(value, F.col(_RN)).alias("_first"), F.max_by(value, F.col(_RN)).alias("_last"),
-        _agg(how, F.col(_INC)).alias("_total"))
-    key_struct = F.struct(*[F.col(k) for k in keys])
-    bounds = summary.groupBy(_SEG).agg(F.min(key_struct).alias("_kmin"),
-                                       F.max(key_struct).alias("_kmax"))
-    # At most two (segment, key) groups per segment can continue across a boundary.
-    edge = (summary.join(F.broadcast(bounds), _SEG)
-            .where((key_struct == F.col("_kmin")) | (key_struct == F.col("_kmax"))))
-    wk = Window.partitionBy(*keys).orderBy(_SEG)
-    prev_last = F.lag("_last").over(wk)
-    group_total = _combine(how, increment(F.col("_first"), F.col(_PREV_LAST)), F.col("_total"))
-    fix = (edge.withColumn(_PREV_LAST, prev_last)
-           .withColumn("_group_total", group_total)
-           .withColumn(_OFFSET, _agg(how, F.col("_group_total")).over(
-               wk.rowsBetween(Window.unboundedPreceding, -1)))
-           .select(_SEG, *keys, _PREV_LAST, _OFFSET))
-
-    joined = local.join(F.broadcast(fix), [_SEG, *keys], "left")
-    first_inc = increment(F.col(_FIRST), F.col(_PREV_LAST))
-    result = _combine(how, F.col(_OFFSET), first_inc, F.col(_RUN))
-    return joined.select(*original, result.alias(out))
+             .withColumn(_INC, F.when(F.col(_RN) > 1, increment(F.col(value), F.col(_PREV))))
+             .withColumn(_RUN, _agg(how, F.col(_INC)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
+    summary = local.groupBy(*keys, *places).agg(
+        F.min_by(value, _RN).alias("_first"), F.max_by(value, _RN).alias("_last"), _agg(how, F.col(_INC)).alias("_total"))
+    along = Window.partitionBy(*keys).orderBy(*places)
+    carried = (summary.withColumn("_entry", increment(F.col("_first"), F.lag("_last").over(along)))
+               .withColumn("_all", _combine(how, F.col("_entry"), F.col("_total")))
+               .withColumn("_before", _agg(how, F.col("_all")).over(along.rowsBetween(Window.unboundedPreceding, -1)))
+               .select(*[F.col(c).alias(f"_of_{c}") for c in keys + places],
+                       _combine(how, F.col("_before"), F.col("_entry")).alias(_BASE)))
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys + places))
+    return local.join(carried, same, "left").select(*df.columns, _combine(how, F.col(_BASE), F.col(_RUN)).alias(out))

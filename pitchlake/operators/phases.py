@@ -24,17 +24,30 @@ def _team_change(current, previous):
     return F.when(previous.isNotNull() & (current != previous), F.lit(1)).otherwise(F.lit(0))
 
 
-def possession_phases(events: DataFrame, segments: int | None = None) -> DataFrame:
-    """Every event with ``derived_phase``, counted per match from 1."""
-    scanned = ordered_scan(events.select(*EVENT_COLUMNS), ["match_id"], PHASE_ORDER, "team_id",
-                           _team_change, "sum", "_changes", segments)
+def _stretches(seconds: int, ids: int) -> list:
+    """Buckets of the phase order: stretches of time, and of event ids where rows only have the default time."""
+    epoch, before_all = F.timestamp_seconds(F.lit(0)), F.lit(-(1 << 62))
+    time, untimed = F.col("event_time"), F.col("event_time") == epoch
+    stretch = F.floor(F.unix_seconds(time) / F.lit(seconds)) + (time > epoch).cast("int")
+    return [F.when(time.isNull(), before_all).when(untimed, F.lit(0)).otherwise(stretch),
+            F.when(untimed, F.coalesce(F.floor(F.col("event_id") / F.lit(ids)), before_all)).otherwise(F.lit(0))]
+
+
+def possession_phases(events: DataFrame, seconds: int = 600, ids: int = 1000) -> DataFrame:
+    """Every event with ``derived_phase``, counted per match from 1.
+
+    A match is scanned in stretches of ``seconds`` of event time; events that carry the default time
+    are scanned in stretches of ``ids`` event ids.
+    """
+    scanned = ordered_scan(events.select(*EVENT_COLUMNS), ["match_id"], PHASE_ORDER, _stretches(seconds, ids),
+                           "team_id", _team_change, "sum", "_changes")
     return scanned.select(*EVENT_COLUMNS,
                           (F.col("_changes") + F.lit(1)).cast("bigint").alias("derived_phase"))
 
 
-def possession_phase_summary(events: DataFrame, segments: int | None = None) -> DataFrame:
+def possession_phase_summary(events: DataFrame) -> DataFrame:
     """One row per match and derived phase: team, size, time span and carries."""
-    phases = possession_phases(events, segments)
+    phases = possession_phases(events)
     carry = F.col("event_type") == F.lit("carry")
     return phases.groupBy("match_id", "derived_phase").agg(
         F.min("team_id").alias("team_id"),
@@ -45,8 +58,7 @@ def possession_phase_summary(events: DataFrame, segments: int | None = None) ->
         F.count_if(carry & (F.col("gain_line") == F.lit(1))).cast("bigint").alias("gain_line_wins"))
 
 
-def phase_territory(events: DataFrame, segments: int | None = None, home_team: int = 1,
-                    away_team: int = 2) -> DataFrame:
+def phase_territory(events: DataFrame, home_team: int = 1, away_team: int = 2) -> DataFrame:
     """Where each possession phase started and ended, and the ground it gained.
 
     Start and end are the phase's first and last events in phase order.
@@ -54,7 +66,7 @@ def phase_territory(events: DataFrame, segments: int | None = None, home_team: i
     (team 1 attacks towards x = 100, team 2 towards 0); other teams have no
     direction and get NULL. Zones are team-relative, from each event's team.
     """
-    phases = possession_phases(events, segments)
+    phases = possession_phases(events)
     order_key = F.struct(*[F.col(c) for c in PHASE_ORDER])
     agg = phases.groupBy("match_id", "derived_phase").agg(
         F.min("team_id").alias("team_id"),

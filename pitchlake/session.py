@@ -35,13 +35,14 @@ def build_session(master: str | None = None, app_name: str = "pitchlake",
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ensure_utc(spark)
     return spark
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Timestamps in the wire format and the stores are UTC wall-clock text."""
+    """Timestamps in the wire format and the stores are UTC wall-clock text; objects in it may repeat a key."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

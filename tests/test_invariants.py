@@ -39,4 +39,4 @@ def test_results_survive_repartitioning(spark, sf001):
     events, players = read_events(spark, sf001), read_players(spark, sf001)
     shuffled = events.repartition(37, "event_id")
     assert _same(marts.player_match_metrics(events, players), marts.player_match_metrics(shuffled, players))
-    assert _same(phases.possession_phases(events, segments=5), phases.possession_phases(shuffled, segments=23))
+    assert _same(phases.possession_phases(events, seconds=60), phases.possession_phases(shuffled, seconds=7200, ids=5))

@@ -1,12 +1,15 @@
-"""The segmented ordered scan against a brute-force scan, with a hot key split over many segments."""
+"""The ordered scan against a brute-force scan, with a hot key split over many buckets."""
 
 from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.operators.ordered import ordered_scan
+from pitchlake.operators.phases import possession_phases
+from pitchlake.sources.tables import read_events
 
 
 def _change(cur, prev):
@@ -26,8 +29,8 @@ def test_scan_matches_brute_force(spark):
             rows.append((k, i, rng.choice([1, 1, 2]), i if rng.random() < 0.8 else i + 1000))
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "k int, o int, team int, t int")
-    sums = ordered_scan(df, ["k"], ["o"], "team", _change, "sum", "phase", segments=16)
-    maxes = ordered_scan(df, ["k"], ["o"], "t", _start, "max", "since", segments=16)
+    sums = ordered_scan(df, ["k"], ["o"], [F.floor(F.col("o") / 200)], "team", _change, "sum", "phase")
+    maxes = ordered_scan(df, ["k"], ["o"], [F.floor(F.col("o") / 200)], "t", _start, "max", "since")
     got_sum = {(r.k, r.o): r.phase for r in sums.collect()}
     got_max = {(r.k, r.o): r.since for r in maxes.collect()}
     expected_sum, expected_max = {}, {}
@@ -44,20 +47,29 @@ def test_scan_matches_brute_force(spark):
     assert got_max == expected_max
 
 
-def test_scan_does_not_depend_on_exchange_reuse(spark):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_further_columns_and_exchange_reuse_change_nothing(spark, reuse):
     rng = random.Random(3)
-    rows = [(0, i, rng.choice([1, 2])) for i in range(20000)]
-    df = spark.createDataFrame(rows, "k int, o int, team int").repartition(8)
+    rows = [(0, i, rng.choice([1, 2]), "note") for i in range(20000)]
+    df = spark.createDataFrame(rows, "k int, o int, team int, extra string").repartition(8)
     expected, total, prev = {}, 0, None
-    for _, o, team in rows:
+    for _, o, team, _ in rows:
         total += 1 if prev is not None and team != prev else 0
         prev = team
         expected[o] = total
     before = spark.conf.get("spark.sql.exchange.reuse")
-    spark.conf.set("spark.sql.exchange.reuse", "false")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     try:
-        got = {r.o: r.ph for r in ordered_scan(df, ["k"], ["o"], "team", _change, "sum", "ph",
-                                                segments=32).collect()}
+        scanned = ordered_scan(df, ["k"], ["o"], [F.floor(F.col("o") / 500)], "team", _change, "sum", "ph")
+        assert scanned.columns == ["k", "o", "team", "extra", "ph"]
+        got = {r.o: r.ph for r in scanned.collect()}
     finally:
         spark.conf.set("spark.sql.exchange.reuse", before)
     assert got == expected
+
+
+def test_phases_read_the_log_in_one_shuffle(spark, sf0001):
+    phases = possession_phases(read_events(spark, sf0001))
+    phases.collect()
+    plan = phases._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
