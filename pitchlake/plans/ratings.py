@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pitchlake.operators import cleaning, ratings
+from pitchlake.operators import cleaning, ratings, similar, strength
 from pitchlake.session import ensure_utc
 from pitchlake.sources.tables import read_events, read_matches, read_players
 
@@ -36,3 +36,21 @@ def run_kpi_result_link(spark, tables_dir):
     """How each team KPI goes with match scores."""
     ensure_utc(spark)
     return ratings.kpi_result_link(read_events(spark, tables_dir), read_matches(spark, tables_dir))
+
+
+def run_opponent_adjusted_gain_line(spark, tables_dir):
+    """Gain-line success of every team in attack and defence, adjusted for its opponents."""
+    ensure_utc(spark)
+    return strength.opponent_adjusted_gain_line(read_events(spark, tables_dir), read_matches(spark, tables_dir))
+
+
+def run_player_impact(spark, tables_dir, penalty=strength.PLAYER_PENALTY):
+    """What every player adds to the score margin, allowing for team-mates and opponents."""
+    ensure_utc(spark)
+    return strength.player_impact(read_events(spark, tables_dir), read_matches(spark, tables_dir), penalty)
+
+
+def run_similar_players(spark, tables_dir, min_events=similar.MIN_EVENTS):
+    """The five players of the same position whose actions and zones resemble each player's most."""
+    ensure_utc(spark)
+    return similar.similar_players(read_events(spark, tables_dir), read_players(spark, tables_dir), min_events)
