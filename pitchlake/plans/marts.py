@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchlake.operators import joins, marts, quality, reports
 from pitchlake.operators.phases import phase_territory, possession_phase_summary, possession_phases
 from pitchlake.session import ensure_utc
+from pitchlake.sources.catalog import PLAYER_MATCH_METRICS_VIEW, PLAYER_ZONE_ACTIVITY_VIEW
 from pitchlake.sources.tables import (
     read_events, read_matches, read_players, scan_match_events,
 )
 
-PLAYER_MATCH_METRICS_VIEW = "v_player_match_metrics"
-PLAYER_ZONE_ACTIVITY_VIEW = "v_player_zone_activity"
 
 
 def _inputs(spark: SparkSession, tables_dir: str):

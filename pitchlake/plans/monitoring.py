@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.operators import alerts, timeseries
+from pitchlake.operators import alerts, rollup, timeseries
 from pitchlake.session import ensure_utc
 from pitchlake.sources.tables import read_samples
 
@@ -127,6 +127,11 @@ def run_alert_episodes(spark, tables_dir, start=WINDOW_START, end=WINDOW_END):
         alerts.evaluate_rules(_samples(spark, tables_dir), alerts.DEFAULT_RULES, start, end))
 
 
+def run_metric_history_rollup(spark, tables_dir):
+    """Monitoring samples condensed to one row for every series and five minutes."""
+    return rollup.metric_history_rollup(_samples(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what the monitoring jobs return, used as test oracles.
 

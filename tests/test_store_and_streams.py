@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from pitchlake.operators.marts import player_match_metrics
+from pitchlake.operators.marts import player_match_metrics, player_zone_activity
 from pitchlake.plans import store_jobs, stream_jobs
-from pitchlake.plans.store_jobs import new_store, refresh_marts, register_marts
+from pitchlake.plans.store_jobs import new_store
+from pitchlake.session import new_database_name
+from pitchlake.sources.catalog import define_mart_views, register_marts
 from pitchlake.sources.ingest import ingest_messages
 from pitchlake.sources.messages import decode_event_messages, enrich_events
 from pitchlake.sources.tables import read_events, read_matches, read_messages, read_players
 from pitchlake.schemas import EVENT_COLUMNS
+from tests.helpers import bag
 
 
 def _same_bag(a, b):
@@ -85,16 +88,33 @@ def test_views_see_appended_files(spark, sf0001):
     store, _ = new_store(spark, "t_views")
     store.reload_players(read_players(spark, sf0001))
     store.append_events(read_events(spark, sf0001), "one")
-    names = {r.name: r.kind for r in register_marts(store).collect()}
-    assert names["v_player_match_metrics"] == "view" and names["match_events"] == "table"
-    before = spark.table("v_player_zone_activity").agg(F.sum("events_count")).first()[0]
+    define_mart_views(spark, store.database)
+    zones = f"{store.database}.v_player_zone_activity"
+    before = spark.table(zones).agg(F.sum("events_count")).first()[0]
     store.append_events(read_events(spark, sf0001), "two")
-    refresh_marts(store)
-    after = spark.table("v_player_zone_activity").agg(F.sum("events_count")).first()[0]
-    assert after == 2 * before
+    define_mart_views(spark, store.database)
+    assert spark.table(zones).agg(F.sum("events_count")).first()[0] == 2 * before
     assert set(store.read_events().columns) == set(EVENT_COLUMNS)
 
 
+def test_names_answer_from_another_session(spark, sf001):
+    database = new_database_name("t_names")
+    spark.sql(f"CREATE DATABASE {database}")
+    first = register_marts(spark, sf001, database)
+    assert _same_bag(first, register_marts(spark, "/no/such/folder", database))  # what is there stays
+    assert {r.name: r.kind for r in first.collect()} == {
+        "match_events": "table", "players": "table", "matches": "table", "v_player_match_metrics": "view", "v_player_zone_activity": "view"}
+    other = spark.newSession()
+    other.sql(f"USE {database}")
+    events, players = read_events(spark, sf001), read_players(spark, sf001)
+    expected = {"match_events": events, "players": players, "matches": read_matches(spark, sf001),
+                "v_player_match_metrics": player_match_metrics(events, players), "v_player_zone_activity": player_zone_activity(events, players)}
+    for name, rows in expected.items():
+        found = other.sql(f"SELECT {', '.join(rows.columns)} FROM {name}").collect()
+        assert bag(found) == bag(rows.collect())
+    assert other.table("v_player_match_metrics").columns == expected["v_player_match_metrics"].columns
+
+
 def test_stream_over_several_batches_and_a_restart(spark, sf0001):
     from pitchlake.streaming.ingest import message_stream, run_ingest_until_done
     store, workspace = new_store(spark, "t_batches")
