@@ -13,13 +13,13 @@ import argparse
 import inspect
 import sys
 
-from pitchlake.plans import marts, monitoring, store_jobs, stream_jobs
+from pitchlake.plans import marts, monitoring, ratings, store_jobs, stream_jobs
 from pitchlake.session import build_session
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (marts, monitoring, store_jobs, stream_jobs):
+    for module in (marts, monitoring, ratings, store_jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("run_") and fn.__module__ == module.__name__:
                 params = list(inspect.signature(fn).parameters)

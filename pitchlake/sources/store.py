@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from pitchlake.schemas import EVENT_COLUMNS, MATCHES, PLAYERS, QUARANTINE
 
+#: Partitions that one catalog statement names.
+STATEMENT_PARTITIONS = 100
 EVENT_SORT = ["match_id", "event_time", "event_id"]
 _EVENT_DATA_DDL = """event_id BIGINT, phase_number INT, team_id INT, player_id BIGINT,
   event_type STRING, x_coord FLOAT, y_coord FLOAT, field_zone STRING, gain_line TINYINT,
@@ -61,7 +63,7 @@ class EventStore:
         return F.pmod(match_id, F.lit(self.match_buckets))
 
     @property
-    def _event_partitions(self) -> list[str]:
+    def event_partitions(self) -> list[str]:
         return ["match_bucket" if self.match_buckets else "match_id", "ingest_batch"]
 
     def table(self, name: str) -> str:
@@ -75,6 +77,11 @@ class EventStore:
     def quarantine_table(self) -> str:
         return self.table("event_quarantine")
 
+    @property
+    def merges_table(self) -> str:
+        """Partitions of the log that merged ones are about to replace; empty but for unfinished merges."""
+        return self.table("event_merges")
+
     @property
     def players_table(self) -> str:
         return self.table("players")
@@ -96,7 +103,8 @@ class EventStore:
         else:
             event_ddl = f"{_EVENT_DATA_DDL}, match_id BIGINT, ingest_batch STRING"
         specs = [
-            ("match_events", event_ddl, f"PARTITIONED BY ({', '.join(self._event_partitions)})"),
+            ("match_events", event_ddl, f"PARTITIONED BY ({', '.join(self.event_partitions)})"),
+            ("event_merges", "part BIGINT, ingest_batch STRING, merged_batch STRING", ""),
             ("event_quarantine", _QUARANTINE_DDL, "PARTITIONED BY (ingest_batch)"),
             ("players", _PLAYERS_DDL, ""),
             ("matches", _MATCHES_DDL, ""),
@@ -111,6 +119,7 @@ class EventStore:
 
     def append_events(self, events: DataFrame, batch_token: str) -> None:
         """Append stored events (15 columns) under ``batch_token``; rerunnable."""
+        self.finish_merge()
         data = [c for c in EVENT_COLUMNS if c != "match_id"]
         rows = events.select(*EVENT_COLUMNS).withColumn("ingest_batch", F.lit(batch_token))
         if self.match_buckets:
@@ -120,7 +129,7 @@ class EventStore:
             cols = data + ["match_id", "ingest_batch"]
         rows = (rows.repartitionByRange(*[F.col(c) for c in EVENT_SORT])
                 # Partition columns first: the file writer then needs no sort of its own.
-                .sortWithinPartitions(*self._event_partitions, *EVENT_SORT)
+                .sortWithinPartitions(*self.event_partitions, *EVENT_SORT)
                 .select(*cols))
         with dynamic_partition_overwrite(events.sparkSession):
             rows.write.insertInto(self.events_table, overwrite=True)
@@ -133,6 +142,7 @@ class EventStore:
 
     def read_events(self, match_ids=None) -> DataFrame:
         """The stored log in its 15 columns; with ``match_ids`` only those partitions are read."""
+        self.finish_merge()
         self.spark.catalog.refreshTable(self.events_table)
         events = self.spark.table(self.events_table)
         if match_ids is not None:
@@ -155,6 +165,32 @@ class EventStore:
         self.spark.sql(f"TRUNCATE TABLE {self.events_table}")
         self.spark.catalog.refreshTable(self.events_table)
 
+    def events_location(self) -> str:
+        """The folder that holds the log's partitions."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.events_table}")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
+    def note_merge(self, replaced: DataFrame) -> None:
+        """Note, in one file, that partitions ``part``, ``ingest_batch`` give way to ``merged_batch``."""
+        replaced.select("part", "ingest_batch", "merged_batch").coalesce(1).write.insertInto(self.merges_table)
+
+    def finish_merge(self) -> None:
+        """Take noted merged partitions into the log and drop those that they replace; can be repeated."""
+        self.spark.catalog.refreshTable(self.merges_table)
+        noted = self.spark.table(self.merges_table).collect()  # names of partitions, which the catalog lists anyway
+        if not noted:
+            return
+        name = lambda part, batch: f"PARTITION ({self.event_partitions[0]} = {part}, ingest_batch = '{batch}')"
+        merged = sorted({name(r.part, r.merged_batch) for r in noted})
+        old = sorted({name(r.part, r.ingest_batch) for r in noted})
+        for k in range(0, len(merged), STATEMENT_PARTITIONS):
+            self.spark.sql(f"ALTER TABLE {self.events_table} ADD IF NOT EXISTS {' '.join(merged[k:k + STATEMENT_PARTITIONS])}")
+        for k in range(0, len(old), STATEMENT_PARTITIONS):
+            self.spark.sql(f"ALTER TABLE {self.events_table} DROP IF EXISTS {', '.join(old[k:k + STATEMENT_PARTITIONS])}")
+        self.spark.sql(f"TRUNCATE TABLE {self.merges_table}")
+        self.spark.catalog.refreshTable(self.merges_table)
+        self.spark.catalog.refreshTable(self.events_table)
+
     # -- dimensions --------------------------------------------------------
 
     def reload_players(self, rows: DataFrame) -> None:
