@@ -132,24 +132,33 @@ def _with_tokenizer(rows: DataFrame, tokenizer_file: str, schema, work: Callable
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(sent.value)
-        for batch in batches:
+        for batch in text_steps(batches) if "text" in rows.columns else batches:
             yield pa.RecordBatch.from_arrays(work(bpe, batch), schema.names)
 
     return rows.mapInArrow(apply, schema)
 
 
-def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_documents(documents: DataFrame, tokenizer_file: str, verify: bool = False) -> DataFrame:
     """Add ``token_ids`` (array of int) to every document.
 
-    A null or empty text has no ids. Other columns stay as they are; a column of that name is replaced.
+    With ``verify``, ``decodes`` tells whether they give the text again; the worker that encodes finds out, so
+    it holds one tokenizer. A null or empty text has no ids. Other columns stay as they are; columns of these
+    names are replaced.
     """
-    own = documents.drop("token_ids")
-    schema = own.select("*", F.array().cast("array<int>").alias("token_ids")).schema
+    own = documents.drop("token_ids", *["decodes"] * verify)
+    added = [F.array().cast("array<int>").alias("token_ids"), *[F.lit(True).alias("decodes")] * verify]
+    schema = own.select("*", *added).schema
 
     def encode(bpe: ByteBpe, batch: pa.RecordBatch) -> list[pa.Array]:
-        ids = [np.array(bpe.encode(text or ""), np.int32) for text in batch.column("text").to_pylist()]
-        ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-        return [*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))]
+        ids, decodes = [np.zeros(0, np.int32)], []
+        for text in batch.column("text"):
+            text = text.as_py() or ""
+            found = bpe.encode(text)
+            ids.append(np.array(found, np.int32))
+            if verify:
+                decodes.append(bpe.decode(found) == text)
+        ends = np.cumsum([len(x) for x in ids]).astype(np.int32)
+        return [*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))), *[pa.array(decodes, pa.bool_())] * verify]
 
     return _with_tokenizer(own, tokenizer_file, schema, encode)
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm import byte_bpe, mixing, prefix_fingerprint, quality_cnn, quality_rules, repeated_spans, shingle_join, site_style_tree, toxicity_cnn, warc_derivatives
+from pitchlake.llm import block_search, byte_bpe, conversation_trie, mixing, piece_bpe, prefix_fingerprint, quality_cnn, quality_rules, repeated_spans, shingle_join, site_style_tree, toxicity_cnn, warc_derivatives
 from pitchlake.llm.textbytes import held_out, read_corpus
 from pitchlake.session import checkpoint_root
 
@@ -80,3 +80,23 @@ def run_token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: s
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return byte_bpe.round_trip_digests(read_corpus(spark, tables_dir), tokenizer_file)
+
+
+def run_ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find items that a corpus gives away."""
+    return block_search.search(read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "benchmark"))
+
+
+def run_conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beginnings that conversations share, and the text that storing each once would save."""
+    turns = conversation_trie.turn_digests(read_corpus(spark, tables_dir, "conversations"))
+    return conversation_trie.prefix_trie(conversation_trie.with_shared_openings(turns))
+
+
+def run_piece_round_trip(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model and decode it again, with digests of both.
+
+    Without ``model_file`` it is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_bpe.round_trip_digests(read_corpus(spark, tables_dir), model_file)
