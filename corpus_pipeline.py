@@ -44,9 +44,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
     ship_package(spark)
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, tokenizer_file), tokenizer_file)
-    return decoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
+    encoded = byte_bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), tokenizer_file, verify=True)
+    return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), "decodes")
 
 
 def _measured(docs: DataFrame) -> DataFrame:
