@@ -129,10 +129,11 @@ def _with_tokenizer(rows: DataFrame, tokenizer_file: str, schema, work: Callable
     """Apply ``work`` to Arrow batches with the tokenizer, whose file only the driver has to see."""
     with open(tokenizer_file, encoding="utf-8") as file:
         sent = rows.sparkSession.sparkContext.broadcast(file.read())
+    long = "text" in rows.columns
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(sent.value)
-        for batch in text_steps(batches) if "text" in rows.columns else batches:
+        for batch in text_steps(batches) if long else batches:
             yield pa.RecordBatch.from_arrays(work(bpe, batch), schema.names)
 
     return rows.mapInArrow(apply, schema)
