@@ -9,8 +9,9 @@ overlooked with a chance under MISS, less than that of a hash collision.
 Rows that meet in a column are multiplied block by block to count their overlap. First each column's rows
 are multiplied with one of them only. Links found there join most copies into components, and just rows of
 different components that share a column are multiplied after that, so groups of copies never make all
-their pairs, yet no link between components is lost. Each entry carries a parity sketch of its row. Sketches
-differ in no more bits than the sets do in shingles, which rules most other pairs out without their sets.
+their pairs, yet no link between components is lost. What is left of a column is dealt to blocks, and blocks are
+multiplied as matrices of parity sketches. Sketches differ in no more bits than the sets do in shingles, which
+rules most pairs out without their sets; only the others leave a block, to have their overlap counted.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ MISS = 1e-15
 BROADCAST_ROWS = 2_000_000     # keys of candidate texts that are broadcast at most; beyond, texts are shuffled
 PAIRS_PER_ROW = 20             # remaining pairs, for each entry of the matrix, up to which all are multiplied at once
 STAR_ROUNDS = 6                # tries to join components more cheaply before that, as long as each halves what is left
+BLOCK = 256                    # rows of a column that are multiplied with as many others in one step
+PAIRS_AT_ONCE = 1 << 18        # pairs whose sketches a worker compares at a time
 SKETCH_LONGS = 8               # 64-bit words of a parity sketch
 SKETCH_LEVELS = 2              # levels below a row's own from which its sketch takes shingles; each doubles them
 
@@ -148,20 +151,22 @@ def _sets_of(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(read, "doc_id long, key long, node long, n long, main boolean, level int, lacks int, used int, sketched int, sketch array<long>, grams array<long>")
 
 
-FACTS = ["node", "n", "level", "sketched", "sketch"]
+ROW = ["node", "n", "level", "most"]
 
 
 def _matrix(sets: DataFrame) -> DataFrame:
-    """Entries ``gram`` and FACTS by which every row meets each of its partners."""
+    """Entries ``gram`` and ROW by which every row meets each of its partners."""
     # Only two numbers of each entry are shuffled; what else a row needs joins it once its columns are chosen.
     rows = sets.where("node is not null").withColumn("row", F.xxhash64("node", "level"))
     entries = rows.groupBy("row").agg(F.first("grams").alias("grams")).select("row", F.explode("grams").alias("gram"))
     common = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     columns = entries.join(common, "gram").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("columns"))
-    facts = rows.groupBy("row").agg(*(F.first(c).alias(c) for c in (*FACTS, "lacks", "used")))
+    facts = rows.groupBy("row").agg(*(F.first(c).alias(c) for c in (*ROW[:3], "lacks", "used")))
     needed = F.col("lacks") + 1 - (F.col("used") - F.size("columns"))
-    return (columns.join(facts, "row").where(needed > 0).select(*FACTS, F.explode(F.slice("columns", F.lit(1), needed)).alias("column"))
-            .select(*FACTS, F.col("column.gram").alias("gram")))
+    # No partner has more of a row's shingles than those that other rows have. A random part doesn't tell for all.
+    most = F.when(F.col("level") == 0, F.size("columns")).otherwise(F.col("n"))
+    return (columns.join(facts, "row").where(needed > 0).withColumn("most", most).select(*ROW, F.explode(F.slice("columns", F.lit(1), needed)).alias("column"))
+            .select(*ROW, F.col("column.gram").alias("gram")))
 
 
 def _grams_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -193,26 +198,88 @@ def _multiplied(pairs: DataFrame, packed: DataFrame) -> DataFrame:
     return sides.select("a", "b", "grams_a", "grams_b").mapInArrow(count, "a long, b long")
 
 
-def _similar_size(one: str, other: str):
-    return (100 * F.least(one, other)) >= (PER_CENT * F.greatest(one, other))
+def _similar_size():
+    """Whether the greatest overlap that a pair can have is enough for its sizes."""
+    overlap = F.least("most", "most_b")
+    return 100 * overlap >= PER_CENT * (F.col("n") + F.col("n_b") - overlap)
 
 
-def _similar_sketch():
-    """Whether the sketches of a pair allow the wanted similarity.
+def similar_sketches(apart: np.ndarray, both: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Whether pairs whose sketches are ``apart`` in so many bits may have the wanted similarity.
 
-    Where they stand for whole sets the bound is exact. For a random part, Bernstein's inequality widens it
-    so that a link is lost with a chance under MISS.
+    ``both`` is how many shingles the two sketches were made from. Where they stand for whole sets the bound is
+    exact. For a random part, Bernstein's inequality widens it so that a link is lost with a chance under MISS.
     """
-    apart = reduce(lambda x, y: x + y, (F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_LONGS)))
-    both, share, rare = F.col("sketched") + F.col("sketched_b"), 1 - PER_CENT / 100, -log(MISS)
+    share, rare = 1 - PER_CENT / 100, -log(MISS)
     union = both * 0.65 + 20  # no linked pair's parts have a larger union, but for that chance
-    widened = union * share + rare / 3 + F.sqrt(rare * rare / 9 + union * (2 * rare * share * (1 - share)))
-    return apart <= F.when(F.col("level") <= SKETCH_LEVELS, F.floor(both * (100 - PER_CENT) / (100 + PER_CENT) + 1e-6)).otherwise(widened)
+    widened = union * share + rare / 3 + np.sqrt(rare * rare / 9 + union * (2 * rare * share * (1 - share)))
+    return apart <= np.where(level <= SKETCH_LEVELS, both * (100 - PER_CENT) // (100 + PER_CENT), widened)
 
 
-def _links(entries: DataFrame, packed: DataFrame) -> DataFrame:
+MEMBER = ["root", "node", "n", "most", "level", "sketched", "sketch"]
+
+
+def _blocks(placed: DataFrame, sketches: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs of blocks ``one``, ``other`` of rows that share a column; a column of few rows is one block."""
+    blocks = F.ceil(F.col("rows") / F.lit(BLOCK))
+    dealt = placed.join(sketches, ["node", "level"]).join(sizes.select("gram", blocks.alias("blocks")), "gram")
+    packed = dealt.groupBy("gram", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")).agg(
+        F.collect_list(F.struct(*MEMBER)).alias("one")).checkpoint()
+    several = packed.where("blocks > 1")
+    other = several.select("gram", F.col("block").alias("block_b"), F.col("one").alias("other"))
+    across = several.join(other, "gram").where("block < block_b").select("one", "other")
+    return packed.select("one", F.col("one").alias("other")).unionAll(across)
+
+
+def _near_pairs(blocks: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` between blocks whose rows aren't joined yet and may be similar, by size and by sketch."""
+    def side(column: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        members = column.flatten()
+        values = {c: members.field(c).to_numpy(zero_copy_only=False) for c in MEMBER[:-1]}
+        values["sketch"] = members.field("sketch").flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(-1, SKETCH_LONGS)
+        return np.append(0, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))), values
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            (firsts, one), (firsts_b, other) = side(rows.column("one")), side(rows.column("other"))
+            width = np.diff(firsts_b)
+            ends = np.append(0, np.cumsum(np.diff(firsts) * width))
+            for start in range(0, int(ends[-1]), PAIRS_AT_ONCE):
+                cell = np.arange(start, min(start + PAIRS_AT_ONCE, int(ends[-1])))
+                block = np.searchsorted(ends, cell, "right") - 1
+                i, j = np.divmod(cell - ends[block], width[block])
+                i, j = i + firsts[block], j + firsts_b[block]
+                overlap = np.minimum(one["most"][i], other["most"][j]).astype(np.int64)
+                good = (one["root"][i] != other["root"][j]) & (one["node"][i] != other["node"][j])
+                good &= 100 * overlap >= PER_CENT * (one["n"][i].astype(np.int64) + other["n"][j] - overlap)
+                i, j = i[good], j[good]
+                apart = np.bitwise_count(one["sketch"][i] ^ other["sketch"][j]).sum(axis=1, dtype=np.int64)
+                good = similar_sketches(apart, one["sketched"][i].astype(np.int64) + other["sketched"][j], one["level"][i])
+                a, b = one["node"][i[good]], other["node"][j[good]]
+                pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return blocks.mapInArrow(multiply, "a long, b long").distinct()
+
+
+def _near_stars(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` that meet in a ``level`` whose sketches are near enough."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            one, other = (rows.column(c).flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(-1, SKETCH_LONGS) for c in ("sketch", "sketch_b"))
+            near = similar_sketches(np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64), rows.column("both").to_numpy(), rows.column("level").to_numpy())
+            yield rows.select(["a", "b"]).filter(pa.array(near))
+
+    one = sketches.select(F.col("node").alias("a"), "level", "sketched", "sketch")
+    other = sketches.select(F.col("node").alias("b"), "level", F.col("sketched").alias("sketched_b"), F.col("sketch").alias("sketch_b"))
+    met = pairs.distinct().join(one, ["a", "level"]).join(other, ["b", "level"])
+    both = (F.col("sketched") + F.col("sketched_b")).cast("long")
+    return met.select("a", "b", "level", both.alias("both"), "sketch", "sketch_b").mapInArrow(compare, "a long, b long").distinct()
+
+
+def _links(entries: DataFrame, sketches: DataFrame, packed: DataFrame) -> DataFrame:
     """Links that connect all rows that any links connect."""
-    links, components, before = [], None, 0
+    links, components, before, size = [], None, 0, entries.count()
     for turn in range(STAR_ROUNDS + 1):
         if components is None:
             placed = entries.withColumn("root", F.col("node"))
@@ -224,18 +291,17 @@ def _links(entries: DataFrame, packed: DataFrame) -> DataFrame:
         left = open_columns.agg(F.sum(F.expr("(rows * rows - joined) / 2"))).first()[0] or 0
         if not left:
             break
-        placed = placed.join(open_columns.select("gram"), "gram").select("gram", "root", *FACTS)
-        everything = turn == STAR_ROUNDS or turn > 0 and (2 * left > before or left <= PAIRS_PER_ROW * entries.count())
+        placed = placed.join(open_columns.select("gram"), "gram").select("gram", "root", *ROW)
+        everything = turn == STAR_ROUNDS or turn > 0 and (2 * left > before or left <= PAIRS_PER_ROW * size)
         before = left
         if everything:
-            other = placed.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("root", *FACTS)))
-            pairs = placed.join(other, "gram").where("root < root_b")
+            near = _near_pairs(_blocks(placed, sketches, open_columns))
         else:
-            other = placed.groupBy("gram").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "root"), F.xxhash64(F.lit(turn), "node"), "root", *FACTS)).alias("one"))
-            other = other.select("gram", *(F.col(f"one.{c}").alias(f"{c}_b") for c in ("root", *FACTS)))
-            pairs = placed.join(other, "gram").where("root <> root_b")
-        pairs = pairs.where(_similar_size("n", "n_b")).where(_similar_sketch()).select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-        links.append(_multiplied(pairs, packed).checkpoint())
+            other = placed.groupBy("gram").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "root"), F.xxhash64(F.lit(turn), "node"), "root", "node", "n", "most")).alias("one"))
+            other = other.select("gram", *(F.col(f"one.{c}").alias(f"{c}_b") for c in ("root", "node", "n", "most")))
+            met = placed.join(other, "gram").where("root <> root_b").where(_similar_size())
+            near = _near_stars(met.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"), "level"), sketches)
+        links.append(_multiplied(near, packed).checkpoint())
         components = linked_components(reduce(DataFrame.unionAll, links))
         if everything:
             break
@@ -252,7 +318,9 @@ def _placed(documents: DataFrame) -> DataFrame:
     entries = _matrix(sets).checkpoint()
     of_node = rows.groupBy("node").agg(F.min(F.struct("doc_id", "key")).alias("one"))
     wanted = entries.select("node").distinct().join(of_node, "node").select("node", F.col("one.doc_id").alias("of_doc"), "one.key").checkpoint()
-    components = _links(entries, _grams_of(texts, wanted).checkpoint())
+    met = sets.select("node", "level", "sketched", "sketch").join(entries.select("node", "level").distinct(), ["node", "level"], "left_semi")
+    sketches = met.dropDuplicates(["node", "level"]).checkpoint()
+    components = _links(entries, sketches, _grams_of(texts, wanted).checkpoint())
     if components is None:
         return rows.withColumn("root", F.col("node"))
     return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -72,6 +72,26 @@ def test_near_duplicates_equal_brute_force(spark, corpus):
     assert set(kept) == {i for i, _, c in components(corpus) if i is None or i == c} and max(kept.values()) == 1
 
 
+@pytest.mark.parametrize("rounds, block", [(0, 3), (0, 256), (6, 256)])
+def test_long_texts_and_blocks_equal_brute_force(spark, monkeypatch, rounds, block):
+    """Texts of 3,000 words, compared through a part of their shingles, and a family of texts near the bound."""
+    for name, value in (("STAR_ROUNDS", rounds), ("BLOCK", block), ("PAIRS_AT_ONCE", 50 * block), ("PAIRS_PER_ROW", 0)):
+        monkeypatch.setattr(shingle_join, name, value)
+    rng = np.random.default_rng(8)
+    rows = []
+    for size, copies, edits in ((3000, 8, (20, 80, 75, 60)), (200, 30, (3, 5, 4))):
+        base = rng.choice([f"w{k}" for k in range(4000)], size).tolist()
+        for k in range(copies):
+            text = list(base)
+            for place in rng.choice(size, edits[k % len(edits)], replace=False):
+                text[place] = f"new{rng.integers(1 << 30)}"
+            rows.append((len(rows), " ".join(text), "a", "k", 1, "r"))
+    expected = components(rows)
+    assert 2 < len({c for _, _, c in expected}) < len(rows)
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
+
+
 def test_one_row_of_each_component_stays_whatever_its_id(spark):
     river, bridge, tower = (" ".join(f"{w}{k}" for k in range(40)) for w in ("river", "bridge", "tower"))
     rows = [(1, river), (1, bridge), (None, tower), (None, f"{tower} more"), (None, tower), (2, bridge + " more"), (3, ""), (3, None)]
