@@ -22,7 +22,7 @@ VERSION = "WARC/1.1"
 DATE = "1970-01-01T00:00:00Z"  # of pages that come without the time of their capture
 # The parts of a head go one by one, as its end tag may be left out
 UNSEEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)|<(?:meta|link|base)\b(?:[^>"']|"[^"]*"|'[^']*')*+>""", re.S | re.I)
-BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|footer|header|aside|main|blockquote|pre|form)\b[^>]*>", re.I)
+BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|td|th|dt|dd|table|figcaption|section|article|nav|footer|header|aside|main|blockquote|pre|form)\b[^>]*>", re.I)
 MARKUP = re.compile(r"<[/!?a-zA-Z][^>]*>")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
