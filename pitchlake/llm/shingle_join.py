@@ -11,7 +11,8 @@ are multiplied with one of them only. Links found there join most copies into co
 different components that share a column are multiplied after that, so groups of copies never make all
 their pairs, yet no link between components is lost. What is left of a column is dealt to blocks, and blocks are
 multiplied as matrices of parity sketches. Sketches differ in no more bits than the sets do in shingles, which
-rules most pairs out without their sets; only the others leave a block, to have their overlap counted.
+rules most pairs out without their sets; only the others leave a block, to have their overlap counted. A pair that
+shares several columns leaves only the first of them.
 """
 
 from __future__ import annotations
@@ -216,13 +217,38 @@ def similar_sketches(apart: np.ndarray, both: np.ndarray, level: np.ndarray) ->
     return apart <= np.where(level <= SKETCH_LEVELS, both * (100 - PER_CENT) // (100 + PER_CENT), widened)
 
 
-MEMBER = ["root", "node", "n", "most", "level", "sketched", "sketch"]
+MEMBER = ["root", "node", "n", "most", "level", "sketched", "sketch", "earlier"]
+
+
+ROWS_APART = np.uint64(0x9E3779B97F4A7C15)  # keeps the columns of different rows apart in one sorted array
+
+
+def sorted_columns(starts: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Every row's columns in one array to search in; row k has those from ``starts[k]`` to ``starts[k + 1]``."""
+    return np.sort(columns + np.repeat(np.arange(len(starts) - 1, dtype=np.uint64), np.diff(starts)) * ROWS_APART)
+
+
+def share_column(i: np.ndarray, j: np.ndarray, starts: np.ndarray, columns: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether row ``i`` has a column in common with row ``j`` of the ``known`` side, for each pair."""
+    shared = np.zeros(len(i), bool)
+    left, place = np.arange(len(i)), 0
+    while len(known):
+        left = left[starts[i[left]] + place < starts[i[left] + 1]]
+        if not len(left):
+            break
+        wanted = columns[starts[i[left]] + place] + j[left].astype(np.uint64) * ROWS_APART
+        found = known[np.minimum(np.searchsorted(known, wanted), len(known) - 1)] == wanted
+        shared[left[found]] = True
+        left, place = left[~found], place + 1
+    return shared
 
 
 def _blocks(placed: DataFrame, sketches: DataFrame, sizes: DataFrame) -> DataFrame:
     """Pairs of blocks ``one``, ``other`` of rows that share a column; a column of few rows is one block."""
     blocks = F.ceil(F.col("rows") / F.lit(BLOCK))
-    dealt = placed.join(sketches, ["node", "level"]).join(sizes.select("gram", blocks.alias("blocks")), "gram")
+    rows = placed.groupBy("node", "level").agg(*(F.first(c).alias(c) for c in ("root", "n", "most")), F.sort_array(F.collect_list("gram")).alias("columns"))
+    members = rows.join(sketches, ["node", "level"]).select("*", F.posexplode("columns").alias("place", "gram"))
+    dealt = members.withColumn("earlier", F.slice("columns", F.lit(1), F.col("place"))).join(sizes.select("gram", blocks.alias("blocks")), "gram")
     packed = dealt.groupBy("gram", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")).agg(
         F.collect_list(F.struct(*MEMBER)).alias("one")).checkpoint()
     several = packed.where("blocks > 1")
@@ -232,17 +258,23 @@ def _blocks(placed: DataFrame, sketches: DataFrame, sizes: DataFrame) -> DataFra
 
 
 def _near_pairs(blocks: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` between blocks whose rows aren't joined yet and may be similar, by size and by sketch."""
+    """Pairs ``a``, ``b`` between blocks whose rows aren't joined yet and may be similar, by size and by sketch.
+
+    Rows that also share an earlier column are left to that column's blocks.
+    """
     def side(column: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         members = column.flatten()
-        values = {c: members.field(c).to_numpy(zero_copy_only=False) for c in MEMBER[:-1]}
+        values = {c: members.field(c).to_numpy(zero_copy_only=False) for c in MEMBER[:-2]}
         values["sketch"] = members.field("sketch").flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(-1, SKETCH_LONGS)
+        earlier = members.field("earlier")
+        starts = np.append(0, np.cumsum(earlier.value_lengths().to_numpy(zero_copy_only=False)))
+        values["earlier"] = starts, earlier.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
         return np.append(0, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))), values
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             (firsts, one), (firsts_b, other) = side(rows.column("one")), side(rows.column("other"))
-            width = np.diff(firsts_b)
+            width, known = np.diff(firsts_b), sorted_columns(*other["earlier"])
             ends = np.append(0, np.cumsum(np.diff(firsts) * width))
             for start in range(0, int(ends[-1]), PAIRS_AT_ONCE):
                 cell = np.arange(start, min(start + PAIRS_AT_ONCE, int(ends[-1])))
@@ -255,7 +287,9 @@ def _near_pairs(blocks: DataFrame) -> DataFrame:
                 i, j = i[good], j[good]
                 apart = np.bitwise_count(one["sketch"][i] ^ other["sketch"][j]).sum(axis=1, dtype=np.int64)
                 good = similar_sketches(apart, one["sketched"][i].astype(np.int64) + other["sketched"][j], one["level"][i])
-                a, b = one["node"][i[good]], other["node"][j[good]]
+                i, j = i[good], j[good]
+                first = ~share_column(i, j, *one["earlier"], known)
+                a, b = one["node"][i[first]], other["node"][j[first]]
                 pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 

@@ -92,6 +92,17 @@ def test_long_texts_and_blocks_equal_brute_force(spark, monkeypatch, rounds, blo
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
 
 
+def test_shared_columns_are_found_for_every_pair():
+    rng = np.random.default_rng(3)
+    sides = [[np.unique(rng.integers(0, 40, rng.integers(0, 9))).astype(np.uint64) for _ in range(n)] for n in (12, 15)]
+    (starts, columns), (starts_b, columns_b) = ((np.append(0, np.cumsum([len(x) for x in side])), np.concatenate(side)) for side in sides)
+    i, j = np.divmod(np.arange(12 * 15), 15)
+    found = shingle_join.share_column(i, j, starts, columns, shingle_join.sorted_columns(starts_b, columns_b))
+    assert found.tolist() == [len(np.intersect1d(one, other)) > 0 for one in sides[0] for other in sides[1]]
+    nothing = np.zeros(1, np.int64), np.zeros(0, np.uint64)
+    assert not shingle_join.share_column(i[:0], j[:0], *nothing, shingle_join.sorted_columns(*nothing)).any()
+
+
 def test_one_row_of_each_component_stays_whatever_its_id(spark):
     river, bridge, tower = (" ".join(f"{w}{k}" for k in range(40)) for w in ("river", "bridge", "tower"))
     rows = [(1, river), (1, bridge), (None, tower), (None, f"{tower} more"), (None, tower), (2, bridge + " more"), (3, ""), (3, None)]
