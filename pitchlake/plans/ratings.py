@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pitchlake.operators import cleaning, ratings, similar, strength
+from pitchlake.operators import actions, cleaning, ratings, similar, strength
 from pitchlake.session import ensure_utc
 from pitchlake.sources.tables import read_events, read_matches, read_players
 
@@ -54,3 +54,15 @@ def run_similar_players(spark, tables_dir, min_events=similar.MIN_EVENTS):
     """The five players of the same position whose actions and zones resemble each player's most."""
     ensure_utc(spark)
     return similar.similar_players(read_events(spark, tables_dir), read_players(spark, tables_dir), min_events)
+
+
+def run_attack_patterns(spark, tables_dir, min_uses=actions.MIN_USES):
+    """Sequences of actions that each team uses, how they end, and how much more often than other teams."""
+    ensure_utc(spark)
+    return actions.attack_patterns(read_events(spark, tables_dir), min_uses)
+
+
+def run_player_action_value(spark, tables_dir):
+    """How far every player's actions raise the gain-line wins to expect."""
+    ensure_utc(spark)
+    return actions.player_action_value(read_events(spark, tables_dir))
