@@ -68,7 +68,7 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
                 or name == "style" and re.search(r"display\s*:\s*none", value)):
             return True
         # The id of a heading is made of its text
-        if (name == "class" or name == "id" and tag not in HEADINGS) and tag not in ("body", "html", "article", "main") and names_furniture(value):
+        if (name == "class" or name == "id" and tag not in HEADINGS) and tag not in ("body", "html", "main") and names_furniture(value):
             return True
     return False
 
@@ -77,8 +77,8 @@ def page_blocks(html: str) -> list[tuple[str, str, int, int]]:
     """Blocks of text that may belong to the article, in page order: path of elements, text, rank, and container.
 
     Rank 2 lies in an ``article``, 1 in a ``main``, 0 elsewhere; the container is the number of the innermost
-    of these elements. Forms go, but of one that encloses the main text only its controls do. Character references are decoded and white
-    space becomes single spaces. Broken markup is read as browsers do, roughly.
+    of these elements. Forms go, but of one that encloses the main text only its controls do. What is dropped inside a
+    line of text doesn't break it. Character references are decoded and white space becomes single spaces. Broken markup is read as browsers do, roughly.
     """
     blocks: list[tuple[str, str, int, int]] = []
     # Open elements: tag, path of block elements, rank, whether furniture, container, form
@@ -91,7 +91,7 @@ def page_blocks(html: str) -> list[tuple[str, str, int, int]]:
 
     def end_block() -> None:
         if text:
-            if not opened[-1][3] and (words := " ".join(unescape("".join(text)).split())):
+            if words := " ".join(unescape("".join(text)).split()):
                 blocks.append((opened[-1][1], words, opened[-1][2], opened[-1][4]))
                 in_form.append(opened[-1][5])
             text.clear()
@@ -101,7 +101,7 @@ def page_blocks(html: str) -> list[tuple[str, str, int, int]]:
         before = html[place:found.start() if found else size]
         if opened[-1][0] == "head" and before.strip():  # text ends a head, and so does any element of a body
             opened.pop()
-        if before:
+        if before and not opened[-1][3]:
             text.append(before)
         if found is None:
             break
@@ -110,15 +110,13 @@ def page_blocks(html: str) -> list[tuple[str, str, int, int]]:
         if tag is None:
             continue
         tag = tag.lower()
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in RAW:
             end_block()
         if opened[-1][0] == "head" and not closes and tag not in IN_HEAD:
             opened.pop()
         if closes:
             for k in range(len(opened) - 1, 0, -1):
                 if opened[k][0] == tag:
-                    if opened[-1][3] != opened[k - 1][3]:
-                        end_block()
                     del opened[k:]
                     break
             continue
@@ -141,10 +139,8 @@ def page_blocks(html: str) -> list[tuple[str, str, int, int]]:
                     break
         _, path, rank, apart, container, form = opened[-1]
         if tag in INLINE:
-            apart_now = apart or form > 0 and tag == "label" or (len(rest) > 1 and is_furniture(tag, rest, rank == 2))
-            if apart_now != apart:
-                end_block()
-            opened.append((tag, path, rank, apart_now, container, form))
+            apart = apart or form > 0 and tag == "label" or (len(rest) > 1 and is_furniture(tag, rest, rank == 2))
+            opened.append((tag, path, rank, apart, container, form))
         else:
             apart = apart or is_furniture(tag, rest, rank == 2)
             if tag == "form" and not form:
