@@ -140,11 +140,16 @@ class EventStore:
         with dynamic_partition_overwrite(rejected.sparkSession):
             rows.write.insertInto(self.quarantine_table, overwrite=True)
 
-    def read_events(self, match_ids=None) -> DataFrame:
-        """The stored log in its 15 columns; with ``match_ids`` only those partitions are read."""
+    def read_events(self, match_ids=None, without_batch: str | None = None) -> DataFrame:
+        """The stored log in its 15 columns; with ``match_ids`` only those partitions are read.
+
+        ``without_batch`` leaves out what was appended under that token.
+        """
         self.finish_merge()
         self.spark.catalog.refreshTable(self.events_table)
         events = self.spark.table(self.events_table)
+        if without_batch is not None:
+            events = events.where(F.col("ingest_batch") != without_batch)
         if match_ids is not None:
             ids = [int(m) for m in match_ids]
             if not ids:
