@@ -41,13 +41,13 @@ def attack_patterns(events: DataFrame, min_uses: int = MIN_USES) -> DataFrame:
         F.count(F.lit(1)).alias("uses"),
         F.count_if(F.exists("run", lambda x: x["won"])).alias("gain_line_wins"),
         F.count_if(F.element_at("run", -1)["lost"]).alias("turnovers"))
-    # A team has a bounded number of patterns, and a pattern one row for each team; a length has all of them.
-    of_length = counted.groupBy(F.col("length").alias("_length")).agg(F.sum("uses").alias("all_uses"))
-    of_team, of_pattern = (F.sum("uses").over(Window.partitionBy(*keys)) for keys in (("team_id", "length"), ("pattern",)))
-    shares = counted.withColumn("share", F.col("uses") / of_team).withColumn("pattern_uses", of_pattern)
-    return shares.where(F.col("uses") >= min_uses).join(of_length, F.col("length") == F.col("_length")).select(
+    # Sums are added up before rows move, so a team or length with very many patterns doesn't meet in one task.
+    found = counted.where(F.col("uses") >= min_uses)
+    for total, keys in (("of_team", ["team_id", "length"]), ("of_pattern", ["pattern"]), ("of_length", ["length"])):
+        found = found.join(counted.groupBy(*keys).agg(F.sum("uses").alias(total)), keys)
+    return found.select(
         "team_id", "pattern", "length", "uses", "gain_line_wins", "turnovers",
-        (F.col("share") / (F.col("pattern_uses") / F.col("all_uses"))).alias("lift"))
+        (F.col("uses") / F.col("of_team") / (F.col("of_pattern") / F.col("of_length"))).alias("lift"))
 
 
 def player_action_value(events: DataFrame) -> DataFrame:
