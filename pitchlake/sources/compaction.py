@@ -1,7 +1,7 @@
 """Merging the many small files that streams leave in the event log.
 
-Each append has a partition of its own, so a match gathers one small file per micro-batch. A merge writes the
-rows of such matches once more, in few files, beside the log, where no reader sees them. It then notes which
+Each append has a partition of its own, so a match, or a bucket of them, gathers one small file per micro-batch.
+A merge writes the rows of such partitions once more, in few files, beside the log, where no reader sees them. It then notes which
 partitions these files replace, takes the new partitions into the catalog and drops the old ones. A run that
 breaks off before the note has changed nothing; one that breaks off after it is carried on by whoever opens the
 log next (``EventStore.read_events`` and ``append_events`` do so first). Every row is thus there exactly once.
@@ -42,7 +42,7 @@ def compact_event_log(store, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Merge the files of every match that has more than its rows need; the rows stay the same.
 
     Returns ``match_id``, ``events``, ``files_before`` and ``files_after``. A match's rows are dealt to as many
-    files as it needs, so one with very many rows is written by several tasks.
+    files as it needs, so one with very many rows is written by several tasks. Matches of one bucket share files.
     """
     spark = store.spark
     checkpoint_root(spark)
@@ -52,26 +52,34 @@ def compact_event_log(store, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     part = store.event_partitions[0]
     partitions = _settled_partitions(store).checkpoint()
     rows = spark.table(store.events_table)
-    files = (rows.join(F.broadcast(partitions), (F.col(part) == F.col("part")) & (rows["ingest_batch"] == partitions["ingest_batch"]), "left_semi")
-             .groupBy(part, F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("n"))
-             .groupBy(part).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files")))
     needed = F.ceil(F.col("n") / F.lit(rows_per_file))
-    crowded = files.where(F.col("files") > needed).select(F.col(part).alias("crowded"), needed.alias("needed")).checkpoint()
+    pieces = (rows.join(F.broadcast(partitions), (F.col(part) == F.col("part")) & (rows["ingest_batch"] == partitions["ingest_batch"]), "left_semi")
+              .groupBy(F.col(part).alias("crowded"), F.col("match_id").alias("match"), F.col("_metadata.file_path").alias("file"))
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    matches = pieces.groupBy("crowded", "match").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"))
+    scattered = matches.groupBy("crowded").agg(F.max(F.col("files") > needed).alias("scattered"))
+    files = pieces.groupBy("crowded").agg(F.sum("n").alias("n"), F.count_distinct("file").alias("files"))
+    crowded = files.join(scattered, "crowded").where(F.col("scattered") | (F.col("files") > needed)).select("crowded", needed.alias("needed")).checkpoint()
+    large = matches.where(F.col("n") > rows_per_file).select("match", needed.alias("match_files"))
     if not crowded.isEmpty():
         token = f"merged-{uuid.uuid4().hex[:12]}"
         replaced = partitions.join(crowded, F.col("part") == F.col("crowded"), "left_semi").checkpoint()
-        write_merged(store, rows, replaced, crowded, token)
+        write_merged(store, rows, replaced, crowded, large, token)
         store.note_merge(replaced.withColumn("merged_batch", F.lit(token)))
         store.finish_merge()
     after = files_of_matches(store).select("match_id", F.col("files").alias("files_after"))
     return before.withColumnRenamed("files", "files_before").join(after, "match_id").select("match_id", "events", "files_before", "files_after")
 
 
-def write_merged(store, rows: DataFrame, replaced: DataFrame, crowded: DataFrame, token: str) -> None:
-    """Write the rows of the replaced partitions where the partition ``token`` of each match will be."""
+def write_merged(store, rows: DataFrame, replaced: DataFrame, crowded: DataFrame, large: DataFrame, token: str) -> None:
+    """Write the rows of the replaced partitions where the partitions ``token`` will be.
+
+    A match lies in one file, or, if it is one of the ``large``, in ``match_files`` that follow each other.
+    """
     part = store.event_partitions[0]
     chosen = rows.join(F.broadcast(replaced), (F.col(part) == F.col("part")) & (rows["ingest_batch"] == replaced["ingest_batch"]), "left_semi")
-    dealt = (chosen.join(F.broadcast(crowded), F.col(part) == F.col("crowded"))
-             .withColumn("file", F.pmod(F.xxhash64("event_id", "event_time"), F.col("needed"))).withColumn("ingest_batch", F.lit(token)))
+    within = F.pmod(F.xxhash64("event_id", "event_time"), F.coalesce("match_files", F.lit(1)))
+    dealt = (chosen.join(F.broadcast(crowded), F.col(part) == F.col("crowded")).join(F.broadcast(large), F.col("match_id") == F.col("match"), "left")
+             .withColumn("file", F.pmod(F.pmod(F.xxhash64("match_id"), F.col("needed")) + within, F.col("needed"))).withColumn("ingest_batch", F.lit(token)))
     (dealt.repartition(part, "file").sortWithinPartitions(part, "match_id", "event_time", "event_id").select(*rows.columns)
      .write.mode("append").partitionBy(*store.event_partitions).parquet(store.events_location()))

@@ -42,6 +42,24 @@ def test_same_rows_in_few_files(spark, events, buckets):
     assert store.read_events().count() == 2 * events.count()
 
 
+@pytest.mark.parametrize("rows_per_file", [20, 500, 10 ** 6])
+def test_matches_of_a_bucket_share_files(spark, rows_per_file):
+    sizes = {m: 45 if m < 3 else 7 for m in range(60)}
+    rows = [(m, i) for m, n in sizes.items() for i in range(n)]
+    events = spark.createDataFrame(rows, "match_id long, event_id long").selectExpr(
+        *[c if c in ("match_id", "event_id") else "timestamp_seconds(event_id) event_time" if c == "event_time" else f"0 {c}" for c in EVENT_COLUMNS])
+    store, _ = new_store(spark, "t_shared", 4)
+    for k in range(3):
+        store.append_events(events.where(F.col("event_id") % 3 == k), f"part-{k}")
+    assert spark.sql(f"SHOW PARTITIONS {store.events_table}").count() == 3 * 4  # whatever the number of matches
+    found = compact_event_log(store, rows_per_file).collect()
+    assert {r.match_id: r.events for r in found} == sizes
+    assert all(r.files_before >= 3 and r.files_after <= -(-r.events // rows_per_file) for r in found)
+    again = compact_event_log(store, rows_per_file).collect()
+    assert all(r.files_before == r.files_after for r in again)
+    assert sorted((r.match_id, r.event_id) for r in store.read_events().collect()) == sorted(rows)
+
+
 class Broken(RuntimeError):
     """The run ends here."""
 
