@@ -52,3 +52,12 @@ def test_touched_match_without_rows_disappears(spark, sf0001):
     merge_player_metrics(events, events.where(F.col("match_id") == match), players.limit(0), path)
     merged = read_player_metrics(spark, path)
     assert merged.where(F.col("match_id") == match).count() == 0 and merged.count() == others
+
+
+def test_folders_do_not_grow_with_matches(spark, sf0001):
+    events, players = read_events(spark, sf0001), read_players(spark, sf0001)
+    path = f"{new_workspace(spark, 't_upsert')}/mart"
+    write_player_metrics(events, players, path)
+    merge_player_metrics(events, events, players, path)
+    assert events.select("match_id").distinct().count() > 2
+    assert len({os.path.dirname(name) for name in _files(path)}) == 2  # one for each write
