@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators.cleaning import CLEAN_EVENT_LOG_SQL, clean_event_log
 from pitchlake.operators.phases import PHASE_ORDER, POSSESSION_PHASES_SQL, possession_phases
+from pitchlake.session import checkpoint_root
 
 ACTIONS = ["carry", "pass", "ruck", "offload", "tackle", "kick", "lineout", "scrum"]
 LENGTHS = range(2, 6)  # events of a pattern
@@ -41,6 +42,9 @@ def attack_patterns(events: DataFrame, min_uses: int = MIN_USES) -> DataFrame:
         F.count(F.lit(1)).alias("uses"),
         F.count_if(F.exists("run", lambda x: x["won"])).alias("gain_line_wins"),
         F.count_if(F.element_at("run", -1)["lost"]).alias("turnovers"))
+    # All totals come from these counts, which are stored so that the log is read and shuffled only once.
+    checkpoint_root(events.sparkSession)
+    counted = counted.checkpoint()
     # Sums are added up before rows move, so a team or length with very many patterns doesn't meet in one task.
     found = counted.where(F.col("uses") >= min_uses)
     for total, keys in (("of_team", ["team_id", "length"]), ("of_pattern", ["pattern"]), ("of_length", ["length"])):

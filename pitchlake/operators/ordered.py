@@ -25,6 +25,7 @@ _PREV = "_scan_prev"
 _INC = "_scan_inc"
 _RUN = "_scan_run"
 _BASE = "_scan_base"
+_KEY = "_scan_key"
 
 
 def _agg(how: str, col: Column) -> Column:
@@ -49,20 +50,24 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, buckets: S
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     keys, places = list(keys), [f"_scan_bucket_{k}" for k in range(len(buckets))]
-    w = Window.partitionBy(*keys, *places).orderBy(*order)
-    local = (df.select("*", *[b.alias(p) for b, p in zip(buckets, places)])
+    # As one struct the keys are never null, so the join below compares just what the rows were dealt by. They
+    # travel in this form only: the rows and their summaries then ask for the same columns and share a shuffle.
+    w = Window.partitionBy(_KEY, *places).orderBy(*order)
+    others = [c for c in df.columns if c not in keys]
+    local = (df.select(F.struct(*keys).alias(_KEY), *others, *[b.alias(p) for b, p in zip(buckets, places)])
              .withColumn(_RN, F.row_number().over(w))
              .withColumn(_PREV, F.lag(value).over(w))
              .withColumn(_INC, F.when(F.col(_RN) > 1, increment(F.col(value), F.col(_PREV))))
              .withColumn(_RUN, _agg(how, F.col(_INC)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
 
-    summary = local.groupBy(*keys, *places).agg(
+    summary = local.groupBy(_KEY, *places).agg(
         F.min_by(value, _RN).alias("_first"), F.max_by(value, _RN).alias("_last"), _agg(how, F.col(_INC)).alias("_total"))
-    along = Window.partitionBy(*keys).orderBy(*places)
+    along = Window.partitionBy(_KEY).orderBy(*places)
     carried = (summary.withColumn("_entry", increment(F.col("_first"), F.lag("_last").over(along)))
                .withColumn("_all", _combine(how, F.col("_entry"), F.col("_total")))
                .withColumn("_before", _agg(how, F.col("_all")).over(along.rowsBetween(Window.unboundedPreceding, -1)))
-               .select(*[F.col(c).alias(f"_of_{c}") for c in keys + places],
+               .select(*[F.col(c).alias(f"_of_{c}") for c in [_KEY, *places]],
                        _combine(how, F.col("_before"), F.col("_entry")).alias(_BASE)))
-    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys + places))
-    return local.join(carried, same, "left").select(*df.columns, _combine(how, F.col(_BASE), F.col(_RUN)).alias(out))
+    same = reduce(lambda a, b: a & b, (F.col(c) == F.col(f"_of_{c}") for c in [_KEY, *places]))
+    columns = [F.col(_KEY)[c].alias(c) if c in keys else F.col(c) for c in df.columns]
+    return local.join(carried, same, "left").select(*columns, _combine(how, F.col(_BASE), F.col(_RUN)).alias(out))
