@@ -73,3 +73,14 @@ def test_phases_read_the_log_in_one_shuffle(spark, sf0001):
     phases.collect()
     plan = phases._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
+
+
+def test_rows_stay_in_place_for_the_join_with_their_summaries(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a log whose summaries are large
+    try:
+        plan = possession_phases(read_events(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The rows, once more for their summaries (the same shuffle), the summaries by match, and these to their rows.
+    assert plan.count("Exchange hashpartitioning") == 4
