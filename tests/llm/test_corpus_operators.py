@@ -6,9 +6,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pitchlake.llm import mixing, repeated_spans, shingle_join
+from pitchlake.session import BATCH_BYTES, BATCH_ROWS, ship_package
 
 COLUMNS = "doc_id long, text string, source string, key string, n long, root string"
 
@@ -48,6 +50,25 @@ def test_repeated_strings_equal_brute_force(spark, corpus, sorted_rows):
     assert Counter((r.doc_id, r.text or "") for r in found.collect()) == expected
 
 
+def test_repeated_strings_take_one_python_worker_a_task(spark, corpus):
+    texts = spark.createDataFrame(corpus, COLUMNS).select("doc_id", repeated_spans.text_key().alias("key"), "text")
+    plan = repeated_spans.find_repeats(texts, 60, gram=25)._jdf.queryExecution().sparkPlan().toString()
+    nodes = re.findall(r"MapInArrow|Exchange|Scan|RepartitionByExpression", plan)
+    assert "MapInArrow" in nodes and ("MapInArrow", "MapInArrow") not in set(zip(nodes, nodes[1:]))
+
+
+def test_python_workers_get_few_documents_at_once(spark):
+    def sizes(batches):
+        for rows in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([rows.num_rows]), pa.array([rows.nbytes])], ["n", "size"])
+
+    ship_package(spark)
+    numbers = spark.range(0, 5_000, 1, 1)
+    short, long = (numbers.selectExpr(f"repeat('walk ', {n}) AS text").mapInArrow(sizes, "n long, size long").collect() for n in (1, 10_000))
+    assert sum(r.n for r in short) == sum(r.n for r in long) == 5_000
+    assert max(r.n for r in short) <= BATCH_ROWS and max(r["size"] for r in long) <= 2 * BATCH_BYTES
+
+
 def components(rows):
     sets = []
     for r in rows:
